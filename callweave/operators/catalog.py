@@ -100,3 +100,34 @@ def ensure_archives_present(manifest: DataFrame, tables: CallTables) -> None:
     if missing:
         listed = ", ".join(f"sensor {r.id_sensor} {r.minute} {r.kind}" for r in missing)
         raise FileNotFoundError(f"archives missing from the spool: {listed}")
+
+
+# Reference SQL (DuckDB) of the catalog over the listing and sensors views.
+# ``rest`` is the path after the sensor root: '/yyyy-MM-dd/HH/mm/RTP/rtp_yyyy-MM-dd-HH-mm.tar';
+# the stamp in the file name starts at its 27th character.
+ARCHIVE_CATALOG_SQL = """
+SELECT archive_path, id_sensor, strptime(substr(rest, 2, 16), '%Y-%m-%d/%H/%M') AS minute,
+       CASE WHEN rest LIKE '%.tar.gz' THEN 'sip' ELSE 'rtp' END AS kind
+FROM (
+  SELECT l.path AS archive_path, s.id_sensor, substr(l.path, length(s.spool_root) + 1) AS rest
+  FROM archive_listing l JOIN sensors s ON starts_with(l.path, s.spool_root || '/')) x
+WHERE regexp_full_match(rest,
+        '/[0-9]{4}-[0-9]{2}-[0-9]{2}/[0-9]{2}/[0-9]{2}/(RTP/rtp_[0-9-]{16}[.]tar|SIP/sip_[0-9-]{16}[.]tar[.]gz)')
+  AND substr(rest, 27, 16) = substr(rest, 2, 10) || '-' || substr(rest, 13, 2) || '-' || substr(rest, 16, 2)
+  AND TRY_CAST(strptime(substr(rest, 2, 16), '%Y-%m-%d/%H/%M') AS TIMESTAMP) IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) of the missing-archive check for the default selection.
+MISSING_ARCHIVE_CHECK_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT c.id AS cdr_id, c.id_sensor, date_trunc('minute', c.calldate) AS minute
+  FROM cdr c JOIN cdr_next n ON n.cdr_ID = c.id
+  WHERE c.id_sensor IN (15)
+    AND c.calldate >= TIMESTAMP '2026-03-02 08:02:00' AND c.calldate < TIMESTAMP '2026-03-02 08:03:00'),
+req AS (SELECT m.*, k.kind FROM m, (VALUES ('rtp'), ('sip')) k(kind)),
+cat AS ({ARCHIVE_CATALOG_SQL})
+SELECT r.id_sensor, r.minute, r.kind, count(DISTINCT r.cdr_id) AS calls
+FROM req r
+WHERE NOT EXISTS (SELECT 1 FROM cat WHERE cat.id_sensor = r.id_sensor AND cat.minute = r.minute AND cat.kind = r.kind)
+GROUP BY r.id_sensor, r.minute, r.kind
+"""

@@ -158,3 +158,31 @@ WHERE c.id_sensor IN (15)
   AND c.calldate >= TIMESTAMP '2026-03-02 08:02:00' AND c.calldate < TIMESTAMP '2026-03-02 08:03:00'
 GROUP BY c.id, n.fbasename
 """
+
+# Reference SQL (DuckDB) for the routing of the default selection.
+MEDIA_ROUTE_PLAN_SQL = f"""
+SELECT cdr_id, filename,
+       CASE WHEN connect_duration > 0 AND tar_positions IS NOT NULL THEN 'media' ELSE 'sip_only' END AS route,
+       CASE WHEN connect_duration > 0 AND tar_positions IS NOT NULL THEN 'media'
+            WHEN connect_duration > 0 THEN 'no_positions'
+            WHEN tar_positions IS NOT NULL THEN 'zero_duration'
+            ELSE 'zero_duration_no_positions' END AS reason
+FROM ({CALL_MANIFEST_SQL}) m
+"""
+
+# Reference SQL (DuckDB) for the older routing over the current manifest.
+MEDIA_ROUTE_PLAN_LEGACY_SQL = f"""
+SELECT cdr_id, filename,
+       CASE WHEN coalesce(length(tar_positions), 0) > 0 THEN 'media' ELSE 'sip_only' END AS route
+FROM ({CALL_MANIFEST_SQL}) m
+"""
+
+# Reference SQL (DuckDB) for the names that cannot safely name files.
+INVALID_RECORD_QUARANTINE_SQL = f"""
+SELECT cdr_id, filename,
+       CASE WHEN filename = '' THEN 'empty' WHEN filename IN ('.', '..') THEN 'dot'
+            WHEN contains(filename, '/') THEN 'slash' ELSE 'control' END AS reason
+FROM ({CALL_MANIFEST_SQL}) m
+WHERE filename = '' OR filename IN ('.', '..') OR contains(filename, '/')
+   OR regexp_matches(filename, '[\\x00-\\x1f\\x7f]')
+"""

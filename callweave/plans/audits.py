@@ -331,3 +331,150 @@ def capture_name_templates(spark: SparkSession, folder: str) -> DataFrame:
         output_file_name("cdr_id").alias("output_file"),
         has_wildcard(sip_stem("fbasename")).alias("is_wildcard"),
     )
+
+
+# Reference SQL (DuckDB) of the audits, over views named like the tables.
+# Unsigned 32-bit reading of connect_duration, shared by several statements.
+_DURATION_SQL = (
+    "CASE WHEN regexp_full_match(connect_duration, '[+]?[0-9]+') "
+    "AND TRY_CAST(ltrim(connect_duration, '+') AS HUGEINT) <= 4294967295 "
+    "THEN CAST(ltrim(connect_duration, '+') AS BIGINT) ELSE 0 END"
+)
+
+DURATION_COERCION_AUDIT_SQL = f"""
+SELECT class, count(*) AS calls, count(*) FILTER (WHERE secs = 0) AS zero_calls, CAST(sum(secs) AS BIGINT) AS total_seconds
+FROM (
+  SELECT {_DURATION_SQL} AS secs,
+         CASE WHEN connect_duration IS NULL THEN 'null'
+              WHEN connect_duration = '' THEN 'empty'
+              WHEN regexp_matches(connect_duration, '[ \\t\\n\\r\\f\\x0B]') THEN 'whitespace'
+              WHEN regexp_full_match(connect_duration, '[+]?[0-9]+')
+                   AND TRY_CAST(ltrim(connect_duration, '+') AS HUGEINT) <= 4294967295 THEN 'valid'
+              WHEN regexp_full_match(connect_duration, '[+]?[0-9]+') THEN 'overflow'
+              ELSE 'malformed' END AS class
+  FROM cdr) t
+GROUP BY class
+"""
+
+INDEX_ORPHANS_SQL = """
+SELECT source, cdr_id, count(*) AS rows FROM (
+  SELECT 'cdr_next' AS source, cdr_ID AS cdr_id FROM cdr_next
+  UNION ALL SELECT 'cdr_tar_part', cdr_id FROM cdr_tar_part) u
+WHERE cdr_id NOT IN (SELECT id FROM cdr)
+GROUP BY source, cdr_id
+"""
+
+DUPLICATE_CAPTURE_NAMES_SQL = """
+SELECT fbasename, count(DISTINCT cdr_ID) AS n_calls, list_sort(list(DISTINCT cdr_ID)) AS cdr_ids
+FROM cdr_next GROUP BY fbasename HAVING count(DISTINCT cdr_ID) >= 2
+"""
+
+UNNAMED_CALLS_SQL = """
+SELECT id AS cdr_id, calldate, id_sensor FROM cdr
+WHERE NOT EXISTS (SELECT 1 FROM cdr_next n WHERE n.cdr_ID = cdr.id)
+"""
+
+CDR_SENSOR_CHECK_SQL = """
+SELECT c.id_sensor,
+       CASE WHEN c.id_sensor IS NULL THEN 'null' WHEN s.id_sensor IS NULL THEN 'unknown' ELSE 'inactive' END AS problem,
+       c.calls
+FROM (SELECT id_sensor, count(*) AS calls FROM cdr GROUP BY id_sensor) c
+LEFT JOIN sensors s ON s.id_sensor = c.id_sensor
+WHERE c.id_sensor IS NULL OR s.id_sensor IS NULL OR NOT s.active
+"""
+
+ARCHIVE_MEMBER_STATS_SQL = """
+SELECT archive_path, kind, count(*) AS members, CAST(sum(octet_length(body)) AS BIGINT) AS body_bytes,
+       count(DISTINCT member_name) AS names, min(pos) AS first_pos, max(pos) AS last_pos
+FROM (SELECT *, 'rtp' AS kind FROM rtp_chunks UNION ALL SELECT *, 'sip' AS kind FROM sip_chunks) u
+GROUP BY archive_path, kind
+"""
+
+SENSOR_MINUTE_CALL_COUNTS_SQL = f"""
+SELECT id_sensor, minute, count(*) AS calls, count(*) FILTER (WHERE answered) AS answered,
+       count(*) FILTER (WHERE has_pos) AS with_positions, count(*) FILTER (WHERE answered AND has_pos) AS media
+FROM (
+  SELECT id_sensor, date_trunc('minute', calldate) AS minute, ({_DURATION_SQL}) > 0 AS answered,
+         EXISTS (SELECT 1 FROM cdr_tar_part p WHERE p.cdr_id = cdr.id) AS has_pos
+  FROM cdr WHERE id_sensor IS NOT NULL) t
+GROUP BY id_sensor, minute
+"""
+
+LARGEST_CALLS_BY_POSITIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY positions DESC, cdr_id) AS INTEGER) AS rank, cdr_id, positions, position_rows
+FROM (
+  SELECT cdr_id, count(DISTINCT pos) AS positions, count(*) AS position_rows
+  FROM cdr_tar_part WHERE cdr_id IN (SELECT id FROM cdr) GROUP BY cdr_id) t
+ORDER BY positions DESC, cdr_id LIMIT 20
+"""
+
+LATE_CDR_ROWS_SQL = """
+SELECT cdr_id, calldate, prior_max, CAST(epoch_us(prior_max) - epoch_us(calldate) AS BIGINT) AS lateness_us
+FROM (
+  SELECT id AS cdr_id, calldate,
+         max(calldate) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM cdr) t
+WHERE calldate < prior_max
+"""
+
+UNCLAIMED_LOOSE_SIP_SQL = """
+SELECT file_name,
+       CASE WHEN contains(file_name, '/') THEN 'unsafe' ELSE 'no_call' END AS reason,
+       CAST(octet_length(content) AS BIGINT) AS size_bytes
+FROM loose_sip
+WHERE contains(file_name, '/')
+   OR NOT EXISTS (SELECT 1 FROM cdr_next n WHERE n.fbasename || '.pcap' = loose_sip.file_name)
+"""
+
+# RTP archive path of a call, from its sensor root and minute.
+_RTP_ARCHIVE_SQL = (
+    "s.spool_root || '/' || strftime(date_trunc('minute', c.calldate), '%Y-%m-%d/%H/%M') "
+    "|| '/RTP/rtp_' || strftime(date_trunc('minute', c.calldate), '%Y-%m-%d-%H-%M') || '.tar'"
+)
+
+CALL_INDEX_INTEGRITY_SQL = f"""
+WITH pa AS (
+  SELECT p.cdr_id, p.pos, count(*) AS rows, any_value({_RTP_ARCHIVE_SQL}) AS archive_path
+  FROM cdr_tar_part p JOIN cdr c ON c.id = p.cdr_id LEFT JOIN sensors s ON s.id_sensor = c.id_sensor
+  GROUP BY p.cdr_id, p.pos),
+st AS (
+  SELECT cdr_id, CAST(sum(rows) AS BIGINT) AS position_rows, count(*) AS positions,
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM rtp_chunks r WHERE r.archive_path = pa.archive_path AND r.pos = pa.pos))
+           AS missed_positions
+  FROM pa GROUP BY cdr_id),
+nm AS (SELECT cdr_ID AS cdr_id, count(*) AS name_rows, count(DISTINCT fbasename) AS names FROM cdr_next GROUP BY cdr_ID)
+SELECT c.id AS cdr_id, coalesce(nm.name_rows, 0) AS name_rows, coalesce(nm.names, 0) AS names,
+       coalesce(st.position_rows, 0) AS position_rows, coalesce(st.positions, 0) AS positions,
+       coalesce(st.missed_positions, 0) AS missed_positions
+FROM cdr c LEFT JOIN nm ON nm.cdr_id = c.id LEFT JOIN st ON st.cdr_id = c.id
+"""
+
+UNCLAIMED_RTP_MEMBERS_SQL = f"""
+SELECT r.archive_path, r.pos, r.member_name, CAST(octet_length(r.body) AS BIGINT) AS size_bytes
+FROM rtp_chunks r
+WHERE NOT EXISTS (
+  SELECT 1 FROM cdr_tar_part p JOIN cdr c ON c.id = p.cdr_id JOIN sensors s ON s.id_sensor = c.id_sensor
+  WHERE p.pos = r.pos AND {_RTP_ARCHIVE_SQL} = r.archive_path)
+"""
+
+POSITION_MISSES_SQL = f"""
+WITH located AS (
+  SELECT DISTINCT p.cdr_id, p.pos, {_RTP_ARCHIVE_SQL} AS archive_path
+  FROM cdr_tar_part p JOIN cdr c ON c.id = p.cdr_id JOIN sensors s ON s.id_sensor = c.id_sensor),
+miss AS (
+  SELECT * FROM located l
+  WHERE NOT EXISTS (SELECT 1 FROM rtp_chunks r WHERE r.archive_path = l.archive_path AND r.pos = l.pos))
+SELECT m.cdr_id, m.pos, m.archive_path,
+       (SELECT max(r.pos) FROM rtp_chunks r WHERE r.archive_path = m.archive_path AND r.pos < m.pos) AS prev_pos,
+       m.pos - (SELECT max(r.pos) FROM rtp_chunks r WHERE r.archive_path = m.archive_path AND r.pos < m.pos) AS "offset"
+FROM miss m
+"""
+
+CAPTURE_NAME_TEMPLATES_SQL = """
+SELECT DISTINCT cdr_ID AS cdr_id, fbasename,
+       regexp_replace(translate(fbasename, '[]', '__'), '^-', '*') || '.pcap*' AS sip_pattern,
+       fbasename || '.pcap' AS rtp_member,
+       CAST(cdr_ID AS VARCHAR) || '.pcap' AS output_file,
+       regexp_matches(regexp_replace(translate(fbasename, '[]', '__'), '^-', '*'), '[*?]') AS is_wildcard
+FROM cdr_next
+"""

@@ -52,8 +52,7 @@ class OutcomePlan:
     """Outcomes decided before any file is written."""
 
     extraction: Extraction
-    decisions: DataFrame  # one row per manifest row that has its archives
-    blocked: DataFrame | None  # manifest rows of sensor minutes without archives
+    decisions: DataFrame  # one row per manifest row
     query_time: float
     started_at: float
     t0: float
@@ -146,7 +145,8 @@ def plan_outcomes(
     """Manifest, archive check, extraction and classification of one run.
 
     ``on_missing='raise'`` stops when an archive the calls need is absent;
-    ``'status'`` sets those sensor minutes' calls aside as blocked.
+    ``'status'`` gives the calls of those sensor minutes the status
+    ``archive_missing``, so they publish nothing.
     ``only_ids`` (a DataFrame with ``cdr_id``) restricts the run to those calls.
     """
     if on_missing not in ("raise", "status"):
@@ -159,7 +159,7 @@ def plan_outcomes(
     manifest = store(manifest, os.path.join(run_dir, "manifest"))
     query_time = time.perf_counter() - t0
 
-    blocked = None
+    missing = None
     if profile == "current":
         missing = missing_archives(manifest, tables).select("id_sensor", "minute").distinct()
         if on_missing == "raise":
@@ -167,13 +167,21 @@ def plan_outcomes(
             if first:
                 listed = ", ".join(f"sensor {r.id_sensor} at {r.minute}" for r in first)
                 raise FileNotFoundError(f"archives missing from the spool listing: {listed}")
-        else:
-            blocked = manifest.join(missing, ["id_sensor", "minute"], "left_semi")
-            manifest = manifest.join(missing, ["id_sensor", "minute"], "left_anti")
+            missing = None
 
     ex = extract(manifest, tables, profile)
-    decisions = store(classify(ex, profile), os.path.join(run_dir, "decisions"))
-    return OutcomePlan(ex, decisions, blocked, query_time, started_at, t0)
+    decided = classify(ex, profile)
+    if missing is not None:
+        # All names of a call share its sensor minute, so a blocked call has
+        # no other name that could have been chosen instead.
+        flagged = missing.withColumn("_blocked", F.lit(True))
+        decided = (
+            decided.join(flagged, ["id_sensor", "minute"], "left")
+            .withColumn("status", F.when(F.col("_blocked").isNotNull(), "archive_missing").otherwise(F.col("status")))
+            .drop("_blocked")
+        )
+    decisions = store(decided, os.path.join(run_dir, "decisions"))
+    return OutcomePlan(ex, decisions, query_time, started_at, t0)
 
 
 def merged_packets(plan: OutcomePlan, profile: str) -> DataFrame:
@@ -196,8 +204,7 @@ def rebuild(
 ) -> RebuildRun:
     """Rebuild the captures of the window's calls into ``out_dir``.
 
-    See ``plan_outcomes`` for ``on_missing`` and ``only_ids``; blocked calls
-    get the status ``archive_missing`` and no file.
+    See ``plan_outcomes`` for ``on_missing`` and ``only_ids``.
     """
     plan = plan_outcomes(tables, window, run_dir, profile, on_missing, only_ids)
     ex, decisions = plan.extraction, plan.decisions
@@ -259,16 +266,6 @@ def rebuild(
         F.lit(plan.started_at).alias("run_started_at"),
         "rtp_started_at", "rtp_ended_at", "write_started_at", "write_ended_at",
     )
-    if plan.blocked is not None:
-        missing_rows = plan.blocked.select(
-            "cdr_id", "filename", F.lit("archive_missing").alias("status"), F.lit(None).cast("long").alias("packets"),
-            F.lit(None).cast("string").alias("output_path"), "has_rtp", "connect_duration", "tar_positions",
-            "calldate", "id_sensor", "minute",
-            F.lit(plan.query_time).alias("query_time"),
-            F.lit(0.0).alias("rtp_time"), F.lit(0.0).alias("sip_time"), F.lit(0.0).alias("merge_time"),
-            F.lit(0.0).alias("total_time"), F.lit(plan.started_at).alias("run_started_at"),
-        )
-        outcomes = outcomes.unionByName(missing_rows, allowMissingColumns=True)
     outcomes = store(outcomes, os.path.join(run_dir, "outcomes"))
     elapsed = time.perf_counter() - plan.t0
     return RebuildRun(tables.spark, outcomes, run_dir, out_dir, profile, plan.started_at, plan.query_time, elapsed)
