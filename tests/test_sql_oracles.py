@@ -43,3 +43,24 @@ def test_matches_duckdb(spark, request, folder_name, name, job, sql):
     expected = duck(folder).execute(sql).df()
     assert list(expected.columns) == columns
     assert rows_of(got.collect(), columns) == rows_of(expected.to_dict("records"), columns)
+
+
+def test_call_tables_ingest_copies_whole_tables(spark, odd):
+    from callweave.plans import ingest
+
+    rows = {r.table_name: r for r in ingest.call_tables_ingest(spark, odd).collect()}
+    con = duck(odd)
+    for name in ("cdr", "cdr_next", "cdr_tar_part"):
+        n = con.execute(f"SELECT count(*) FROM {name}").fetchone()[0]
+        assert rows[name].schema_ok and rows[name].rows_read == rows[name].rows_written == n
+
+
+def test_call_tables_ingest_reads_by_id_ranges_over_jdbc(spark, small):
+    from callweave.plans import ingest
+
+    url = "jdbc:derby:memory:calls;create=true"
+    for name in ("cdr_next", "cdr_tar_part"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.mode("overwrite").jdbc(url, name)
+    df = ingest.read_call_table(spark, "cdr_tar_part", jdbc_url=url, partitions=4)
+    assert df.rdd.getNumPartitions() == 4
+    assert df.count() == spark.read.parquet(f"{small}/cdr_tar_part.parquet").count()
