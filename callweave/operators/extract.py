@@ -124,7 +124,13 @@ class Extraction:
 
 
 def extract(
-    manifest: DataFrame, tables: CallTables, profile: str = "current", persist: bool = True, keep_data: bool = True
+    manifest: DataFrame,
+    tables: CallTables,
+    profile: str = "current",
+    persist: bool = True,
+    keep_data: bool = True,
+    kinds: tuple[str, ...] = ("sip", "rtp"),
+    store_path: str | None = None,
 ) -> Extraction:
     """Read and parse every capture the manifest needs.
 
@@ -132,12 +138,17 @@ def extract(
     profile SIP comes from the SIP archive members; for the legacy profile
     from loose SIP files.  RTP is read only for media calls whose every
     position checks out.  ``keep_data=False`` keeps packet facts and hashes
-    but drops packet bytes, for jobs that do not write captures.
+    but drops packet bytes, for jobs that do not write captures; ``kinds``
+    limits the captures read to those a job needs.  With ``store_path`` the
+    parsed stream is written there once and read back, so jobs that use
+    both the capture and the packet rows parse each capture only once.
     """
     m = with_archive_paths(manifest, tables)
     checks = rtp_position_checks(m, tables)
     status = rtp_call_status(checks)
-    rtp = rtp_pieces(checks, status, tables)
+    pieces = []
+    if "rtp" in kinds:
+        pieces.append(rtp_pieces(checks, status, tables))
     matches = loose = None
     if profile == "current":
         matches = sip_matches(m, tables)
@@ -149,8 +160,14 @@ def extract(
             F.col("content").alias("body"),
         )
         loose = loose.drop("content")
-    stream = parse_captures(sip.unionByName(rtp), keep_data)
-    if persist:
+    if "sip" in kinds:
+        pieces.append(sip)
+    union = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
+    stream = parse_captures(union, keep_data)
+    if store_path is not None:
+        stream.write.mode("overwrite").parquet(store_path)
+        stream = stream.sparkSession.read.parquet(store_path)
+    elif persist:
         stream = stream.persist(StorageLevel.MEMORY_AND_DISK)
     captures, packets = split_stream(stream)
     return Extraction(m, captures, packets, checks, status, matches, loose, stream)

@@ -141,6 +141,7 @@ def plan_outcomes(
     profile: str = "current",
     on_missing: str = "raise",
     only_ids: DataFrame | None = None,
+    keep_data: bool = True,
 ) -> OutcomePlan:
     """Manifest, archive check, extraction and classification of one run.
 
@@ -148,6 +149,8 @@ def plan_outcomes(
     ``'status'`` gives the calls of those sensor minutes the status
     ``archive_missing``, so they publish nothing.
     ``only_ids`` (a DataFrame with ``cdr_id``) restricts the run to those calls.
+    ``keep_data=False`` is for reports: packet bytes are dropped and the
+    parsed stream is stored in the run folder instead of cached.
     """
     if on_missing not in ("raise", "status"):
         raise ValueError(f"unknown on_missing {on_missing!r}")
@@ -169,7 +172,10 @@ def plan_outcomes(
                 raise FileNotFoundError(f"archives missing from the spool listing: {listed}")
             missing = None
 
-    ex = extract(manifest, tables, profile)
+    if keep_data:
+        ex = extract(manifest, tables, profile)
+    else:
+        ex = extract(manifest, tables, profile, keep_data=False, store_path=os.path.join(run_dir, "stream"))
     decided = classify(ex, profile)
     if missing is not None:
         # All names of a call share its sensor minute, so a blocked call has

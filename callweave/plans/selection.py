@@ -19,6 +19,7 @@ from callweave.operators.extract import (
     extract,
     loose_lookup,
     rtp_capture_summary,
+    rtp_position_checks,
     sip_capture_summary,
     sip_matches,
 )
@@ -90,25 +91,42 @@ def sip_member_match(spark: SparkSession, folder: str, window: RunWindow = DEFAU
     return sip_matches(m, t)
 
 
-def _extraction(spark, folder, window, profile="current", keep_data=False):
+def stored_manifest(spark: SparkSession, folder: str, window: RunWindow, profile: str, run_dir: str) -> DataFrame:
+    """The window's manifest written once to ``run_dir`` and read back.
+
+    Extraction joins the manifest in several branches; reading a stored
+    copy keeps the three call tables from being scanned and joined again in
+    each of them.
+    """
     t = load_tables(spark, folder)
-    return extract(man.build_manifest(t, window, profile), t, profile, persist=False, keep_data=keep_data)
+    path = os.path.join(run_dir, "manifest")
+    man.build_manifest(t, window, profile).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def extraction_facts(spark, folder, window, profile="current", kinds=("sip", "rtp")):
+    """Capture and packet facts (no packet bytes) of the window's calls, parsed once into a run folder."""
+    run_dir = fresh_run_dir(spark, "extract")
+    t = load_tables(spark, folder)
+    m = stored_manifest(spark, folder, window, profile, run_dir)
+    return extract(m, t, profile, keep_data=False, kinds=kinds, store_path=os.path.join(run_dir, "stream"))
+
 
 
 def sip_capture_extract(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each manifest row's SIP capture: member count, size and SHA-256 of the reassembled bytes."""
-    return sip_capture_summary(_extraction(spark, folder, window))
+    return sip_capture_summary(extraction_facts(spark, folder, window, kinds=("sip",)))
 
 
 def rtp_position_check(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Every distinct indexed position of the window's media calls checked against its archive."""
-    ex = _extraction(spark, folder, window)
-    return ex.rtp_checks.select("cdr_id", "filename", "pos", "check", "member_name")
+    t, m = _window_manifest(spark, folder, window)
+    return rtp_position_checks(m, t).select("cdr_id", "filename", "pos", "check", "member_name")
 
 
 def rtp_capture_extract(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each media call's RTP capture read at its positions: status, members, size and SHA-256."""
-    return rtp_capture_summary(_extraction(spark, folder, window))
+    return rtp_capture_summary(extraction_facts(spark, folder, window, kinds=("rtp",)))
 
 
 def loose_sip_lookup(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -119,12 +137,12 @@ def loose_sip_lookup(spark: SparkSession, folder: str, window: RunWindow = DEFAU
 
 def capture_packets(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """One row per complete record of each extracted SIP and RTP capture."""
-    return _extraction(spark, folder, window).packets.select(*PACKET_OUTPUT)
+    return extraction_facts(spark, folder, window).packets.select(*PACKET_OUTPUT)
 
 
 def capture_header_audit(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Format, byte order, precision, link type, records and leftover bytes of every extracted capture."""
-    return _extraction(spark, folder, window).captures.select(*AUDIT_OUTPUT)
+    return extraction_facts(spark, folder, window).captures.select(*AUDIT_OUTPUT)
 
 
 def valid_pairs(ex) -> DataFrame:
@@ -137,7 +155,7 @@ def valid_pairs(ex) -> DataFrame:
 
 def merged_packet_order(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Packets of calls with two valid captures, in chronological merge order."""
-    ex = _extraction(spark, folder, window)
+    ex = extraction_facts(spark, folder, window)
     packets = ex.packets.join(valid_pairs(ex), ["cdr_id", "filename"], "left_semi")
     return merged_order_columns(merge_order(packets))
 
@@ -152,13 +170,13 @@ def legacy_merge_input(ex) -> DataFrame:
 
 def merged_packet_order_legacy(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Older merge order: loose SIP and RTP interleaved, RTP copies of SIP packets dropped."""
-    ex = _extraction(spark, folder, window, "legacy")
+    ex = extraction_facts(spark, folder, window, "legacy")
     return merged_order_columns(merge_order(drop_copies_of_sip(legacy_merge_input(ex))))
 
 
 def capture_pairing(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Which side (SIP or RTP) each media call lacks before merging."""
-    ex = _extraction(spark, folder, window)
+    ex = extraction_facts(spark, folder, window)
     sip = sip_capture_summary(ex).select("cdr_id", "filename", (F.col("n_members") > 0).alias("has_sip"))
     rtp = rtp_capture_summary(ex).select("cdr_id", "filename", (F.col("status") == "ok").alias("rtp_ok"))
     rows = rtp.join(sip, ["cdr_id", "filename"], "left").withColumn("has_sip", F.coalesce("has_sip", F.lit(False)))

@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from callweave.config import SPAN_WINDOW, RunWindow, fresh_run_dir
 from callweave.functions.columns import hour_of
-from callweave.operators.extract import extract, rtp_capture_summary, sip_capture_summary
-from callweave.operators.manifest import build_manifest
+from callweave.operators.extract import rtp_capture_summary, sip_capture_summary
 from callweave.operators.merge import drop_copies_of_sip, merge_order
 from callweave.plans.rebuild import OutcomePlan, plan_outcomes
-from callweave.plans.selection import PACKET_OUTPUT, legacy_merge_input
+from callweave.plans.selection import PACKET_OUTPUT, extraction_facts, legacy_merge_input
 from callweave.sources.tables import load_tables
 
 
@@ -34,7 +33,7 @@ class SpanOutcomes:
 def span_outcomes(spark: SparkSession, folder: str, window: RunWindow = SPAN_WINDOW) -> SpanOutcomes:
     """Outcomes of every manifest row of the span, decided as the backfill decides them."""
     t = load_tables(spark, folder)
-    plan = plan_outcomes(t, window, fresh_run_dir(spark, "span"), "current", "status")
+    plan = plan_outcomes(t, window, fresh_run_dir(spark, "span"), "current", "status", keep_data=False)
     d = plan.decisions
     packets = (
         F.when(F.col("status") == "merged", F.coalesce("sip_records", F.lit(0)) + F.coalesce("rtp_records", F.lit(0)))
@@ -205,8 +204,7 @@ def captures_identical_bytes(spark: SparkSession, folder: str, window: RunWindow
 
 def legacy_merge_drop_counts(spark: SparkSession, folder: str, window: RunWindow = SPAN_WINDOW) -> DataFrame:
     """Per older-rebuild merge: SIP and RTP packets parsed, RTP kept and RTP dropped as copies of SIP."""
-    t = load_tables(spark, folder)
-    ex = extract(build_manifest(t, window, "legacy"), t, "legacy", persist=False, keep_data=False)
+    ex = extraction_facts(spark, folder, window, "legacy")
     p = legacy_merge_input(ex)
     kept = drop_copies_of_sip(p).where(F.col("kind") == "rtp").groupBy("cdr_id", "filename").agg(
         F.count(F.lit(1)).alias("kept_rtp")
