@@ -25,31 +25,32 @@ _ARCHIVE_RE = (
 
 
 def archive_catalog(tables: CallTables) -> DataFrame:
-    """One row per archive file: archive_path, id_sensor, minute, kind."""
+    """One row per archive file: archive_path, id_sensor, minute, kind.
+
+    The whole-path pattern is tested once per file; the parts are then
+    taken from the path split at '/', because the last five segments are
+    the date, hour, minute, kind folder and file name.  (Taking every part
+    with its own regex group makes Catalyst repeat the regex in the pushed
+    filter and slows the generated code down badly.)
+    """
     listing = tables.archive_listing.select(F.col("path").alias("archive_path"))
-    parts = [F.regexp_extract("archive_path", _ARCHIVE_RE, i) for i in range(1, 11)]
-    root, d, hh, mm, kdir, kfile, d2, hh2, mm2, ext = parts
-    parsed = listing.where(F.col("archive_path").rlike(_ARCHIVE_RE)).select(
+    parts = F.split("archive_path", "/")
+    d, hh, mm, kdir, fname = (F.element_at(parts, -i) for i in (5, 4, 3, 2, 1))
+    root = F.array_join(F.slice(parts, F.lit(1), F.size(parts) - 5), "/")
+    kind = F.lower(kdir)
+    # The file name repeats the minute and matches the kind folder's extension.
+    expected = F.concat(kind, F.lit("_"), d, F.lit("-"), hh, F.lit("-"), mm,
+                        F.when(kind == "rtp", F.lit(".tar")).otherwise(F.lit(".tar.gz")))
+    stamp = F.try_to_timestamp(F.concat(d, F.lit(" "), hh, F.lit(":"), mm), F.lit("yyyy-MM-dd HH:mm"))
+    parsed = listing.select(
         "archive_path",
         root.alias("root"),
-        F.try_to_timestamp(F.concat(d, F.lit(" "), hh, F.lit(":"), mm), F.lit("yyyy-MM-dd HH:mm"))
-        .cast("string")
-        .alias("_ts"),
-        (
-            (d == d2)
-            & (hh == hh2)
-            & (mm == mm2)
-            & (
-                ((kdir == "RTP") & (kfile == "rtp") & (ext == "tar"))
-                | ((kdir == "SIP") & (kfile == "sip") & (ext == "tar.gz"))
-            )
-        ).alias("_consistent"),
-        F.lower(kdir).alias("kind"),
+        kind.alias("kind"),
         d.alias("_d"),
         hh.alias("_h"),
         mm.alias("_m"),
-    )
-    parsed = parsed.where(F.col("_consistent") & F.col("_ts").isNotNull())
+        (F.col("archive_path").rlike(_ARCHIVE_RE) & (fname == expected) & stamp.isNotNull()).alias("_ok"),
+    ).where("_ok")
     minute = F.make_timestamp_ntz(
         F.substring("_d", 1, 4).cast("int"),
         F.substring("_d", 6, 2).cast("int"),

@@ -38,8 +38,11 @@ def rtp_position_checks(manifest: DataFrame, tables: CallTables) -> DataFrame:
     media = manifest.where("has_rtp").select("cdr_id", "filename", F.col("rtp_archive").alias("archive_path"))
     # Positions come straight from the index table (not from the manifest's
     # per-call list), so a call with very many positions is spread over the
-    # shuffle instead of being one array in one row.
-    positions = tables.cdr_tar_part.select("cdr_id", "pos").distinct()
+    # shuffle instead of being one array in one row.  Only the selected
+    # calls' rows are kept before the de-duplication.
+    positions = (
+        tables.cdr_tar_part.select("cdr_id", "pos").join(media.select("cdr_id"), "cdr_id", "left_semi").distinct()
+    )
     media = media.join(positions, "cdr_id", "inner")
     catalog = archive_catalog(tables).where(F.col("kind") == "rtp").select(
         "archive_path", F.lit(True).alias("archive_listed")

@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TABLE_NAMES = (
     "sensors",
@@ -82,3 +84,18 @@ class CallTables:
 def load_tables(spark: SparkSession, folder: str) -> CallTables:
     """Open the tables stored as ``<folder>/<name>.parquet``."""
     return CallTables(spark, folder)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    The check goes through Spark's own file system access, so it holds for
+    any folder URI the session can reach (HDFS, object stores, mounts).
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
