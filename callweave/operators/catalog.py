@@ -5,8 +5,11 @@ sensor (through the sensor's spool root), minute and kind in the folder
 layout ``<root>/yyyy-MM-dd/HH/mm/{RTP,SIP}/{rtp,sip}_yyyy-MM-dd-HH-mm.tar[.gz]``;
 everything else (partial files, hidden files, notes) is ignored.
 
-The sensor table is small and does not grow with the data, so it is
-broadcast; the listing and the call side are joined by key.
+No join carries a broadcast hint.  The sensor table is normally far
+below ``spark.sql.autoBroadcastJoinThreshold``, so Spark broadcasts it on
+its measured size (which also keeps a sensor with a third of all calls from
+becoming one skewed join partition); a sensor table above the threshold is
+joined by a shuffle, with adaptive skew splitting, instead.
 """
 
 from __future__ import annotations
@@ -59,7 +62,7 @@ def archive_catalog(tables: CallTables) -> DataFrame:
         F.col("_m").cast("int"),
         F.lit(0),
     )
-    sensors = F.broadcast(tables.sensors.select(F.col("spool_root").alias("root"), "id_sensor"))
+    sensors = tables.sensors.select(F.col("spool_root").alias("root"), "id_sensor")
     return parsed.join(sensors, "root", "inner").select(
         "archive_path", "id_sensor", minute.alias("minute"), "kind"
     )
@@ -70,7 +73,7 @@ def with_archive_paths(manifest: DataFrame, tables: CallTables) -> DataFrame:
 
     Calls whose sensor has no sensors row get NULL paths.
     """
-    roots = F.broadcast(tables.sensors.select("id_sensor", "spool_root"))
+    roots = tables.sensors.select("id_sensor", "spool_root")
     return (
         manifest.join(roots, "id_sensor", "left")
         .withColumn("rtp_archive", archive_path("spool_root", "minute", "rtp"))

@@ -52,7 +52,7 @@ def duration_coercion_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def call_rtp_archives(tables: CallTables) -> DataFrame:
     """Every call with its RTP archive path (NULL for a NULL or unknown sensor): cdr_id, archive_path."""
-    roots = F.broadcast(tables.sensors.select("id_sensor", "spool_root"))
+    roots = tables.sensors.select("id_sensor", "spool_root")
     return (
         tables.cdr.select(F.col("id").alias("cdr_id"), "id_sensor", "calldate")
         .join(roots, "id_sensor", "left")
@@ -244,7 +244,7 @@ def cdr_sensor_check(spark: SparkSession, folder: str) -> DataFrame:
     """Calls whose sensor is NULL, unknown or inactive, per sensor value."""
     t = load_tables(spark, folder)
     per_sensor = t.cdr.groupBy("id_sensor").agg(F.count(F.lit(1)).alias("calls"))
-    sensors = F.broadcast(t.sensors.select("id_sensor", "active"))
+    sensors = t.sensors.select("id_sensor", "active")
     joined = per_sensor.join(sensors, "id_sensor", "left")
     problem = (
         F.when(F.col("id_sensor").isNull(), "null")
