@@ -58,3 +58,29 @@ def test_drop_copies_keeps_repeats_within_one_input(spark):
     kept = drop_copies_of_sip(packets_frame(spark, calls)).where("kind = 'rtp'").select("seq").collect()
     # RTP 5 and 9 equal SIP packets; both RTP 7 stay.
     assert sorted(r.seq for r in kept) == [2, 3]
+
+
+def test_merge_order_across_blocks_and_rank_groups(spark, monkeypatch):
+    """Tiny blocks and time groups, so every call crosses many of both."""
+    from callweave.operators import merge
+
+    monkeypatch.setattr(merge, "SEQ_BLOCK", 3)
+    monkeypatch.setattr(merge, "RANK_BUCKET_NS", 2)
+    rnd = random.Random(11)
+    calls = {}
+    for cdr_id in range(1, 31):
+        n_sip, n_rtp = rnd.randint(0, 15), rnd.randint(0, 40)
+        # Times repeat, step back and stay small, so blocks and time groups are many and uneven.
+        calls[cdr_id] = (
+            [rnd.randint(0, 12) for _ in range(n_sip)],
+            [rnd.randint(0, 12) for _ in range(n_rtp)],
+        )
+    got = merge_order(packets_frame(spark, calls)).select("cdr_id", "ordinal", "kind", "seq").collect()
+    by_call = {}
+    for r in got:
+        by_call.setdefault(r.cdr_id, []).append((r.ordinal, r.kind, r.seq))
+    for cdr_id, (sip, rtp) in calls.items():
+        expected = two_way_merge(sip, rtp)
+        rows = sorted(by_call.get(cdr_id, []))
+        assert [o for o, _, _ in rows] == list(range(1, len(expected) + 1))
+        assert [(k, s) for _, k, s in rows] == expected
