@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import (
     BooleanType,
     IntegerType,
@@ -66,17 +66,25 @@ def ingest_call_tables(
     spark: SparkSession, target: str, folder: str | None = None, jdbc_url: str | None = None,
     jdbc_properties: dict | None = None,
 ) -> DataFrame:
-    """Copy cdr, cdr_next and cdr_tar_part unchanged to ``<target>/<name>``; one report row per table."""
+    """Copy cdr, cdr_next and cdr_tar_part unchanged to ``<target>/<name>``; one report row per table.
+
+    Each source table is read once: the rows read are counted by an
+    observation during the write itself, and the rows written are counted
+    from the Parquet footers of the copy.
+    """
     report = []
     for name in CALL_TABLE_SCHEMAS:
         df = read_call_table(spark, name, folder, jdbc_url, jdbc_properties)
         ok = schema_ok(df, name)
-        rows_read = df.count()
         written = 0
         if ok:
             path = os.path.join(target, name)
-            df.write.mode("overwrite").parquet(path)
+            seen = Observation(f"ingest_{name}")
+            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+            rows_read = seen.get["rows"]
             written = spark.read.parquet(path).count()
+        else:
+            rows_read = df.count()
         report.append((name, rows_read, written, ok))
     schema = StructType(
         [
