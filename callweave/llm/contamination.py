@@ -15,11 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.llm.common import packed, prepare, read_table, stored, unpacked
+from callweave.llm.common import WordHashes, packed, prepare, read_table, stored, unpacked
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -31,16 +30,6 @@ _FILTER_BITS = 22
 _NEAR_BYTES = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= 1
 
 
-class WordHashes(dict):
-    """Hashes of words, kept for the next time they occur."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def shingle_hashes(text: bytes, known: WordHashes) -> np.ndarray:
     """A hash of every run of five words, lower-cased, in order; none for shorter texts."""
     words = text.lower().split()

@@ -182,7 +182,7 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keep = found.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
     rows = packed(docs).withColumn("id", F.col("row")[id_col].cast("long"))
     named = rows.where("id IS NOT NULL").join(keep, "id", "left_semi").dropDuplicates(["id"])
-    return unpacked(named.union(rows.where("id IS NULL")), columns)
+    return unpacked(named.unionByName(rows.where("id IS NULL")), columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
