@@ -23,6 +23,8 @@ HASH_BITS = 32
 # The trees ascend until their shared prefixes cover this many times the block's distinct vectors, repeats counted.
 # Vectors without any structure need this much for nine of ten true neighbours; clustered ones reach it deeper down.
 EFFORT = 0.45
+# Shared prefixes of a small block, which has few vectors near any query.
+LEAST_MATCHES = 1500
 ROW_BLOCK = 8192
 QUERY_BLOCK = 2048
 
@@ -57,7 +59,7 @@ class HashPrefixForest:
             for t in range(self.trees):
                 low[t, open_queries] = np.searchsorted(self.sorted[t], prefix[t], "left")
                 high[t, open_queries] = np.searchsorted(self.sorted[t], prefix[t] + (1 << free), "left")
-            enough = (high - low)[:, open_queries].sum(axis=0) >= effort * n
+            enough = (high - low)[:, open_queries].sum(axis=0) >= max(effort * n, LEAST_MATCHES)
             open_queries = open_queries[~enough]
             if not len(open_queries):
                 break
