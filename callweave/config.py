@@ -30,10 +30,8 @@ class RunWindow:
         return self
 
     def minutes(self) -> list[_dt.datetime]:
-        """Every whole minute that starts inside the window."""
+        """Every minute that overlaps the window; the first and the last may lie in it in part only."""
         first = self.start.replace(second=0, microsecond=0)
-        if first < self.start:
-            first += _dt.timedelta(minutes=1)
         out = []
         m = first
         while m < self.end:
@@ -80,11 +78,6 @@ def fresh_run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def named_run_dir(spark: SparkSession, label: str) -> str:
-    """A stable folder below the checkpoint root, for jobs that resume."""
-    return os.path.join(_local_path(checkpoint_root(spark)), label)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -98,14 +98,6 @@ def missing_archive_check(tables: CallTables, window: RunWindow) -> DataFrame:
     return missing_archives(build_manifest(tables, window), tables)
 
 
-def ensure_archives_present(manifest: DataFrame, tables: CallTables) -> None:
-    """Raise before any capture is written when a needed archive is absent."""
-    missing = missing_archives(manifest, tables).limit(5).collect()
-    if missing:
-        listed = ", ".join(f"sensor {r.id_sensor} {r.minute} {r.kind}" for r in missing)
-        raise FileNotFoundError(f"archives missing from the spool: {listed}")
-
-
 # Reference SQL (DuckDB) of the catalog over the listing and sensors views.
 # ``rest`` is the path after the sensor root: '/yyyy-MM-dd/HH/mm/RTP/rtp_yyyy-MM-dd-HH-mm.tar';
 # the stamp in the file name starts at its 27th character.

@@ -16,7 +16,7 @@ import time
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from callweave.config import ship_package
@@ -52,6 +52,10 @@ _ARROW = pa.schema(
 )
 
 
+# Link type of captures that hold bare IP packets.
+RAW_IP = 101
+
+
 def _attempt_tag() -> str:
     from pyspark import TaskContext
 
@@ -70,11 +74,26 @@ def _emit(rows, **values):
         rows[k].append(values.get(k))
 
 
-def _merged_writer(out_dir: str, fmt: str):
+def _tidy(writer):
+    """``writer`` for a task; the temporary file of an unfinished write goes when the task ends or fails."""
+
     def run(batches):
+        state: dict = {}
+        try:
+            yield from writer(batches, state)
+        finally:
+            if "fh" in state:
+                state["fh"].close()
+                if os.path.exists(state["tmp"]):
+                    os.remove(state["tmp"])
+
+    return run
+
+
+def _merged_writer(out_dir: str, fmt: str):
+    def run(batches, state):
         rows = _rows()
         key = None
-        state: dict = {}
 
         def open_call(cdr_id, link_type):
             os.makedirs(out_dir, exist_ok=True)
@@ -82,6 +101,7 @@ def _merged_writer(out_dir: str, fmt: str):
             state["tmp"] = os.path.join(out_dir, f".{cdr_id}.pcap.{_attempt_tag()}.tmp")
             state["fh"] = open(state["tmp"], "wb")
             state["writer"] = PcapngWriter(state["fh"]) if fmt == "pcapng" else ClassicWriter(state["fh"], link_type)
+            state["link_type"], state["mixed"] = link_type, False
             state["started"] = time.perf_counter()
             state["started_at"] = time.time()
 
@@ -93,13 +113,13 @@ def _merged_writer(out_dir: str, fmt: str):
             try:
                 reader = read_pcapng_packets if fmt == "pcapng" else read_classic_packets
                 with open(state["tmp"], "rb") as fh:
-                    ok = reader(fh) == (w.packets, w.digest.hexdigest())
+                    ok = reader(fh) == (w.packets, w.digest.hexdigest()) and not state["mixed"]
                 if ok:
                     os.replace(state["tmp"], state["final"])
                     path = state["final"]
                 else:
                     os.remove(state["tmp"])
-                    err = "read back differs from the packets written"
+                    err = "packets of several link types" if state["mixed"] else "read back differs from the packets written"
             except Exception as exc:  # reported per call; the batch goes on
                 if os.path.exists(state["tmp"]):
                     os.remove(state["tmp"])
@@ -121,6 +141,9 @@ def _merged_writer(out_dir: str, fmt: str):
                         close_call()
                     key = k
                     open_call(cdr_id, link_type)
+                if data is None:
+                    continue
+                state["mixed"] |= fmt != "pcapng" and link_type != state["link_type"]
                 state["writer"].write(link_type, ts_ns, orig_len, data)
             if len(rows["cdr_id"]) >= 1024:
                 yield pa.RecordBatch.from_pydict(rows, schema=_ARROW)
@@ -133,31 +156,37 @@ def _merged_writer(out_dir: str, fmt: str):
     return run
 
 
-def write_merged_captures(ordered_packets: DataFrame, out_dir: str, fmt: str = "pcapng") -> DataFrame:
+def write_merged_captures(ordered_packets: DataFrame, calls: DataFrame, out_dir: str, fmt: str = "pcapng") -> DataFrame:
     """Write each call's packets, in merged order, to ``<out>/<cdr_id>.pcap``.
 
+    ``calls`` (cdr_id, filename) names every call to write; one without any
+    packet gets a capture that holds none. The classic format has one link
+    type per file, so packets of several types make the write fail.
+
     ``ordered_packets``: cdr_id, filename, link_type, ts_ns, orig_len, data,
     ordinal — one published name per cdr_id.  Packets arrive sorted by the
     shuffle's sort (which spills to disk when needed) and go straight into
     the file, so a long call is never held in memory.
     """
     keys = ["cdr_id", "filename"]
+    packets = ordered_packets.select(*keys, "link_type", "ts_ns", "orig_len", "data", "ordinal")
+    # A row without data closes each call, behind its packets.
+    closing = calls.select(*keys, F.lit(RAW_IP).alias("link_type"), F.lit(2**63 - 1).alias("ordinal"))
     ordered = (
-        ordered_packets.select(*keys, "link_type", "ts_ns", "orig_len", "data", "ordinal")
+        packets.unionByName(closing, allowMissingColumns=True)
         .repartition("cdr_id")
         .sortWithinPartitions(*keys, "ordinal")
         .select(*keys, "link_type", "ts_ns", "orig_len", "data")
     )
     ship_package(ordered.sparkSession)
-    return ordered.mapInArrow(_merged_writer(out_dir, fmt), WRITE_SCHEMA)
+    return ordered.mapInArrow(_tidy(_merged_writer(out_dir, fmt)), WRITE_SCHEMA)
 
 
 def _passthrough_writer(out_dir: str):
-    def run(batches):
+    def run(batches, state):
         rows = _rows()
         key = None
         started = started_at = 0.0
-        state: dict = {}
 
         def open_call(cdr_id):
             os.makedirs(out_dir, exist_ok=True)
@@ -226,5 +255,5 @@ def write_passthrough(pieces: DataFrame, out_dir: str) -> DataFrame:
     keys = ["cdr_id", "filename"]
     ordered = pieces.select(*keys, "pos", "body").repartition("cdr_id").sortWithinPartitions(*keys, "pos")
     ship_package(ordered.sparkSession)
-    return ordered.mapInArrow(_passthrough_writer(out_dir), WRITE_SCHEMA)
+    return ordered.mapInArrow(_tidy(_passthrough_writer(out_dir)), WRITE_SCHEMA)
 

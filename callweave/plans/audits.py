@@ -129,6 +129,11 @@ def position_misses(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("cdr_id", "pos", "archive_path", prev.alias("prev_pos"), (F.col("pos") - prev).alias("offset"))
 
 
+def _member_sizes(members: DataFrame) -> DataFrame:
+    """Archive members with the length of their body, measured before any shuffle."""
+    return members.select("archive_path", "pos", "member_name", F.octet_length("body").cast("long").alias("size_bytes"))
+
+
 def unclaimed_rtp_members(spark: SparkSession, folder: str) -> DataFrame:
     """RTP members no call's index row points to: archive_path, pos, member_name, size_bytes."""
     t = load_tables(spark, folder)
@@ -137,9 +142,7 @@ def unclaimed_rtp_members(spark: SparkSession, folder: str) -> DataFrame:
         .join(call_rtp_archives(t).where(F.col("archive_path").isNotNull()), "cdr_id", "inner")
         .select("archive_path", "pos")
     )
-    return t.rtp_chunks.join(claims, ["archive_path", "pos"], "left_anti").select(
-        "archive_path", "pos", "member_name", F.octet_length("body").cast("long").alias("size_bytes")
-    )
+    return _member_sizes(t.rtp_chunks).join(claims, ["archive_path", "pos"], "left_anti")
 
 
 def span_sip_matches(t: CallTables) -> DataFrame:
@@ -152,9 +155,7 @@ def unclaimed_sip_members(spark: SparkSession, folder: str) -> DataFrame:
     """SIP members no call's pattern fits anywhere in the span."""
     t = load_tables(spark, folder)
     claimed = span_sip_matches(t).select("archive_path", "pos").distinct()
-    return t.sip_chunks.join(claimed, ["archive_path", "pos"], "left_anti").select(
-        "archive_path", "pos", "member_name", F.octet_length("body").cast("long").alias("size_bytes")
-    )
+    return _member_sizes(t.sip_chunks).join(claimed, ["archive_path", "pos"], "left_anti")
 
 
 def sip_member_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,6 +183,12 @@ def duplicate_capture_names(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _micros(stamp: str) -> F.Column:
+    """Microseconds of a zone-less time since 1970, whatever the session's time zone."""
+    seconds = F.unix_date(F.to_date(stamp)).cast("long") * 86_400 + F.hour(stamp) * 3600 + F.minute(stamp) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), F.col(stamp)) * 1_000_000).cast("long")
+
+
 def late_cdr_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Call rows whose calldate is older than that of some row with a smaller id.
 
@@ -202,7 +209,7 @@ def late_cdr_rows(spark: SparkSession, folder: str) -> DataFrame:
         F.greatest("_local", "_prior")
     )
     out = joined.withColumn("prior_max", prior).where(F.col("calldate") < F.col("prior_max"))
-    lateness = F.unix_micros(F.col("prior_max").cast("timestamp")) - F.unix_micros(F.col("calldate").cast("timestamp"))
+    lateness = _micros("prior_max") - _micros("calldate")
     return out.select("cdr_id", "calldate", "prior_max", lateness.cast("long").alias("lateness_us"))
 
 

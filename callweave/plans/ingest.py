@@ -39,6 +39,11 @@ def schema_ok(df: DataFrame, name: str) -> bool:
     return got == want
 
 
+def id_range_query(name: str) -> str:
+    """The least and the largest id of a table as a derived table, so that the database finds them."""
+    return f"(SELECT MIN({ID_COLUMNS[name]}) AS lo, MAX({ID_COLUMNS[name]}) AS hi FROM {name}) id_range"
+
+
 def read_call_table(
     spark: SparkSession, name: str, folder: str | None = None, jdbc_url: str | None = None,
     jdbc_properties: dict | None = None, partitions: int = 64,
@@ -46,18 +51,13 @@ def read_call_table(
     """One call table, from JDBC split by id ranges, or from ``<folder>/<name>.parquet``."""
     if jdbc_url is None:
         return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    props = dict(jdbc_properties or {})
-    col = ID_COLUMNS[name]
-    # The id range comes from an aggregate the database evaluates (pushed down), one row.
-    bounds = (
-        spark.read.option("pushDownAggregate", "true").jdbc(jdbc_url, name, properties=props)
-        .agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-        .collect()[0]
-    )
-    if bounds.lo is None:
+    # Call times have no zone, so they must not come as instants.
+    props = {"preferTimestampNTZ": "true", **(jdbc_properties or {})}
+    low, high = spark.read.jdbc(jdbc_url, id_range_query(name), properties=props).first()
+    if low is None:
         return spark.read.jdbc(jdbc_url, name, properties=props)
     return spark.read.jdbc(
-        jdbc_url, name, column=col, lowerBound=int(bounds.lo), upperBound=int(bounds.hi) + 1,
+        jdbc_url, name, column=ID_COLUMNS[name], lowerBound=int(low), upperBound=int(high) + 1,
         numPartitions=partitions, properties=props,
     )
 

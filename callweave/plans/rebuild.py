@@ -156,9 +156,10 @@ def plan_outcomes(
         raise ValueError(f"unknown on_missing {on_missing!r}")
     started_at = time.time()
     t0 = time.perf_counter()
-    manifest = build_manifest(tables, window, profile)
     if only_ids is not None:
-        manifest = manifest.join(only_ids.select("cdr_id").distinct(), "cdr_id", "left_semi")
+        tables = tables.with_table("cdr", tables.cdr.join(only_ids.select(F.col("cdr_id").alias("id")).distinct(), "id", "left_semi"))
+    tables = tables.within(window)
+    manifest = build_manifest(tables, window, profile)
     manifest = store(manifest, os.path.join(run_dir, "manifest"))
     query_time = time.perf_counter() - t0
 
@@ -217,7 +218,10 @@ def rebuild(
 
     fmt = "pcapng" if profile == "current" else "classic"
     merged_writes = store(
-        write_merged_captures(merged_packets(plan, profile), out_dir, fmt), os.path.join(run_dir, "writes_merged")
+        write_merged_captures(
+            merged_packets(plan, profile), decisions.where(F.col("status") == "merged"), out_dir, fmt
+        ),
+        os.path.join(run_dir, "writes_merged"),
     )
 
     passthrough = decisions.where(F.col("status").isin("sip_only", "sip_fallback")).select("cdr_id", "filename")

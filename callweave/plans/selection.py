@@ -81,7 +81,7 @@ def missing_archive_check(spark: SparkSession, folder: str, window: RunWindow =
 
 
 def _window_manifest(spark: SparkSession, folder: str, window: RunWindow, profile: str = "current"):
-    t = load_tables(spark, folder)
+    t = load_tables(spark, folder).within(window)
     return t, cat.with_archive_paths(man.build_manifest(t, window, profile), t)
 
 
@@ -107,12 +107,11 @@ def stored_manifest(spark: SparkSession, folder: str, window: RunWindow, profile
 def extraction_facts(spark, folder, window, profile="current", kinds=("sip", "rtp")):
     """Capture and packet facts (no packet bytes) of the window's calls, parsed once into a run folder."""
     run_dir = fresh_run_dir(spark, "extract")
-    t = load_tables(spark, folder)
+    t = load_tables(spark, folder).within(window)
     m = stored_manifest(spark, folder, window, profile, run_dir)
     return extract(m, t, profile, keep_data=False, kinds=kinds, store_path=os.path.join(run_dir, "stream"))
 
 
-
 def sip_capture_extract(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each manifest row's SIP capture: member count, size and SHA-256 of the reassembled bytes."""
     return sip_capture_summary(extraction_facts(spark, folder, window, kinds=("sip",)))
@@ -160,12 +159,16 @@ def merged_packet_order(spark: SparkSession, folder: str, window: RunWindow = DE
     return merged_order_columns(merge_order(packets))
 
 
-def legacy_merge_input(ex) -> DataFrame:
-    """Packets of older-rebuild calls that merge: RTP ok, loose SIP present, both captures valid."""
+def legacy_merge_calls(ex) -> DataFrame:
+    """Older-rebuild calls that merge: RTP ok, loose SIP present, both captures valid."""
     ok = ex.rtp_status.where(F.col("rtp_status") == "ok").select("cdr_id", "filename")
     present = ex.loose.where(F.col("state") == "present").select("cdr_id", "filename")
-    calls = valid_pairs(ex).join(ok, ["cdr_id", "filename"], "left_semi").join(present, ["cdr_id", "filename"], "left_semi")
-    return ex.packets.join(calls, ["cdr_id", "filename"], "left_semi")
+    return valid_pairs(ex).join(ok, ["cdr_id", "filename"], "left_semi").join(present, ["cdr_id", "filename"], "left_semi")
+
+
+def legacy_merge_input(ex) -> DataFrame:
+    """Packets of the calls that the older rebuild merges."""
+    return ex.packets.join(legacy_merge_calls(ex), ["cdr_id", "filename"], "left_semi")
 
 
 def merged_packet_order_legacy(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -20,7 +20,7 @@ from callweave.functions.columns import hour_of
 from callweave.operators.extract import rtp_capture_summary, sip_capture_summary
 from callweave.operators.merge import drop_copies_of_sip, merge_order
 from callweave.plans.rebuild import OutcomePlan, plan_outcomes
-from callweave.plans.selection import PACKET_OUTPUT, extraction_facts, legacy_merge_input
+from callweave.plans.selection import PACKET_OUTPUT, extraction_facts, legacy_merge_calls, legacy_merge_input
 from callweave.sources.tables import load_tables
 
 
@@ -80,14 +80,16 @@ def _merged_packets(s: SpanOutcomes) -> DataFrame:
 
 def call_packet_summary(spark: SparkSession, folder: str, window: RunWindow = SPAN_WINDOW) -> DataFrame:
     """Per merged call: SIP and RTP packet counts, first and last packet time, data bytes."""
-    p = _merged_packets(span_outcomes(spark, folder, window))
-    return p.groupBy("cdr_id", "filename").agg(
+    s = span_outcomes(spark, folder, window)
+    found = _merged_packets(s).groupBy("cdr_id", "filename").agg(
         F.count(F.when(F.col("kind") == "sip", 1)).alias("sip_packets"),
         F.count(F.when(F.col("kind") == "rtp", 1)).alias("rtp_packets"),
         F.min("ts_ns").alias("first_ts_ns"),
         F.max("ts_ns").alias("last_ts_ns"),
         F.sum("incl_len").cast("long").alias("data_bytes"),
     )
+    merged = s.outcomes.where(F.col("status") == "merged").select("cdr_id", "filename")
+    return merged.join(found, ["cdr_id", "filename"], "left").fillna(0, ["sip_packets", "rtp_packets", "data_bytes"])
 
 
 def _with_previous(p: DataFrame, order: str, keys: list[str]) -> DataFrame:
@@ -213,7 +215,8 @@ def legacy_merge_drop_counts(spark: SparkSession, folder: str, window: RunWindow
         F.count(F.when(F.col("kind") == "sip", 1)).alias("sip_packets"),
         F.count(F.when(F.col("kind") == "rtp", 1)).alias("rtp_packets"),
     )
-    rows = counts.join(kept, ["cdr_id", "filename"], "left").withColumn("kept_rtp", F.coalesce("kept_rtp", F.lit(0)).cast("long"))
+    rows = legacy_merge_calls(ex).join(counts, ["cdr_id", "filename"], "left").join(kept, ["cdr_id", "filename"], "left")
+    rows = rows.fillna(0, ["sip_packets", "rtp_packets", "kept_rtp"])
     return rows.select("cdr_id", "filename", "sip_packets", "rtp_packets", "kept_rtp", (F.col("rtp_packets") - F.col("kept_rtp")).alias("dropped_rtp"))
 
 

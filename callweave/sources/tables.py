@@ -14,8 +14,11 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callweave.config import RunWindow
+
 TABLE_NAMES = (
     "sensors",
     "cdr",
@@ -48,6 +51,25 @@ class CallTables:
         frames[name] = df
         return CallTables(self.spark, self.folder, frames)
 
+    def within(self, window: RunWindow) -> "CallTables":
+        """These tables with only the archive members that the window's sensors and minutes can need.
+
+        Archive paths sort by time below a sensor's spool root, so each root
+        gives one range of paths, which the Parquet scans use to skip row
+        groups. There are as many roots as sensors, a small fixed number.
+        """
+        minutes = window.minutes()
+        sensors = self.sensors.where(F.col("spool_root").isNotNull())
+        if window.sensors is not None:
+            sensors = sensors.where(F.col("id_sensor").isin(list(window.sensors)))
+        needed = F.lit(False)
+        for root in sorted({r.spool_root for r in sensors.select("spool_root").collect()}):
+            # The character after '/' is '0', so the range ends behind the last minute's folder.
+            first, end = f"{root}/{minutes[0]:%Y-%m-%d/%H/%M}/", f"{root}/{minutes[-1]:%Y-%m-%d/%H/%M}0"
+            needed = needed | (F.col("archive_path") >= first) & (F.col("archive_path") < end)
+        pruned = {name: self.table(name).where(needed) for name in ("rtp_chunks", "sip_chunks")}
+        return CallTables(self.spark, self.folder, {**self.frames, **pruned})
+
     @property
     def cdr(self) -> DataFrame:
         return self.table("cdr")

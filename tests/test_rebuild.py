@@ -128,3 +128,46 @@ def test_backfill_resumes_after_a_stop(spark, small):
     cols = ["cdr_id", "filename", "status", "packets"]
     assert sorted(map(tuple, resumed.select(*cols).collect())) == sorted(map(tuple, whole.select(*cols).collect()))
     assert resumed.count() == resumed.select("cdr_id", "filename").distinct().count()
+
+
+def test_window_may_start_and_end_within_a_minute(spark, small, tmp_path):
+    window = RunWindow(dt.datetime(2026, 3, 2, 8, 0, 30), dt.datetime(2026, 3, 2, 8, 10, 30), None)
+    found = runs.backfill(spark, small, str(tmp_path), window, minutes_per_batch=4).select("cdr_id", "filename").collect()
+    wanted = build_manifest(load_tables(spark, small), window).select("cdr_id", "filename").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, wanted)) and wanted
+
+
+def test_unusable_names_change_no_other_outcome(spark, small):
+    columns = ["cdr_id", "filename", "status", "packets"]
+    out = runs.rebuild_with_quarantine(spark, small)
+    bad = {(r.cdr_id, r.filename): r.reason for r in selection.invalid_record_quarantine(spark, small, SPAN_WINDOW).collect()}
+    rows = out.collect()
+    assert {(r.cdr_id, r.filename): r.reason for r in rows if r.status == "invalid_record"} == bad
+    plain = {tuple(r) for r in runs.multi_minute_rebuild_backfill(spark, small).select(*columns).collect()}
+    touched = {i for i, _ in bad}
+    assert {tuple(r[c] for c in columns) for r in rows if r.cdr_id not in touched} == {r for r in plain if r[0] not in touched}
+
+
+def test_member_scans_read_only_the_archives_of_the_window(spark, small):
+    window = RunWindow(dt.datetime(2026, 3, 2, 8, 2), dt.datetime(2026, 3, 2, 8, 3), (15,))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # plans are printed in full
+    for name in ("rtp_chunks", "sip_chunks"):
+        members = load_tables(spark, small).within(window).table(name)
+        paths = {r.archive_path for r in members.select("archive_path").distinct().collect()}
+        assert all("/2026-03-02/08/02/" in p for p in paths)
+        plan = members._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(archive_path" in plan and "LessThan(archive_path" in plan
+
+
+def test_calls_without_packets_get_an_empty_capture(spark, tmp_path):
+    from callweave.operators.sinks import write_merged_captures
+
+    calls = spark.createDataFrame([(1, "a"), (2, "b")], "cdr_id long, filename string")
+    packets = spark.createDataFrame([(1, "a", 101, 5, 3, b"xyz", 1)], "cdr_id long, filename string, link_type long, ts_ns long, orig_len long, data binary, ordinal long")
+    for fmt in ("pcapng", "classic"):
+        out = str(tmp_path / fmt)
+        rows = {r.cdr_id: (r.packets, r.read_back_ok, os.path.exists(r.output_path)) for r in write_merged_captures(packets, calls, out, fmt).collect()}
+        assert rows == {1: (1, True, True), 2: (0, True, True)}
+        mixed = packets.union(packets.selectExpr("cdr_id", "filename", "1L", "6L", "3L", "data", "2L"))
+        row = write_merged_captures(mixed, calls.where("cdr_id = 1"), str(tmp_path / f"mixed-{fmt}"), fmt).first()
+        assert row.read_back_ok == (fmt == "pcapng") and os.listdir(tmp_path / f"mixed-{fmt}") == (["1.pcap"] if fmt == "pcapng" else [])

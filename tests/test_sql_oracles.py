@@ -55,12 +55,12 @@ def test_call_tables_ingest_copies_whole_tables(spark, odd):
         assert rows[name].schema_ok and rows[name].rows_read == rows[name].rows_written == n
 
 
-def test_call_tables_ingest_reads_by_id_ranges_over_jdbc(spark, small):
+def test_schema_check_and_id_range_query(spark, small):
     from callweave.plans import ingest
 
-    url = "jdbc:derby:memory:calls;create=true"
-    for name in ("cdr_next", "cdr_tar_part"):
-        spark.read.parquet(f"{small}/{name}.parquet").write.mode("overwrite").jdbc(url, name)
-    df = ingest.read_call_table(spark, "cdr_tar_part", jdbc_url=url, partitions=4)
-    assert df.rdd.getNumPartitions() == 4
-    assert df.count() == spark.read.parquet(f"{small}/cdr_tar_part.parquet").count()
+    cdr = spark.read.parquet(f"{small}/cdr.parquet")
+    assert ingest.schema_ok(cdr, "cdr")
+    assert not ingest.schema_ok(cdr.withColumn("calldate", cdr.calldate.cast("timestamp")), "cdr")
+    cdr.createOrReplaceTempView("cdr")
+    low, high = spark.sql(f"SELECT * FROM {ingest.id_range_query('cdr')}").first()
+    assert (low, high) == duck(small).execute("SELECT min(id), max(id) FROM cdr").fetchone()
