@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,9 @@ TABLE_NAMES = (
     "archive_listing",
 )
 
+# The most ranges of archive paths in one scan's filter.
+MAX_RANGES = 8
+
 
 @dataclass
 class CallTables:
@@ -54,19 +58,23 @@ class CallTables:
     def within(self, window: RunWindow) -> "CallTables":
         """These tables with only the archive members that the window's sensors and minutes can need.
 
-        Archive paths sort by time below a sensor's spool root, so each root
-        gives one range of paths, which the Parquet scans use to skip row
-        groups. There are as many roots as sensors, a small fixed number.
+        Archive paths sort by time below a sensor's spool root. Each root gives
+        one range of paths, which the Parquet scans use to skip row groups. A
+        run over more than ``MAX_RANGES`` roots needs most of the paths between
+        its first and its last archive, so it gets one range: a long filter
+        would cost more in every plan than it saves.
         """
         minutes = window.minutes()
         sensors = self.sensors.where(F.col("spool_root").isNotNull())
         if window.sensors is not None:
             sensors = sensors.where(F.col("id_sensor").isin(list(window.sensors)))
-        needed = F.lit(False)
-        for root in sorted({r.spool_root for r in sensors.select("spool_root").collect()}):
-            # The character after '/' is '0', so the range ends behind the last minute's folder.
-            first, end = f"{root}/{minutes[0]:%Y-%m-%d/%H/%M}/", f"{root}/{minutes[-1]:%Y-%m-%d/%H/%M}0"
-            needed = needed | (F.col("archive_path") >= first) & (F.col("archive_path") < end)
+        roots = sorted({r.spool_root for r in sensors.select("spool_root").collect()})
+        # The character after '/' is '0', so a range ends behind the last minute's folder.
+        ranges = [(f"{root}/{minutes[0]:%Y-%m-%d/%H/%M}/", f"{root}/{minutes[-1]:%Y-%m-%d/%H/%M}0") for root in roots]
+        if len(ranges) > MAX_RANGES:
+            ranges = [(min(first for first, _ in ranges), max(end for _, end in ranges))]
+        path = F.col("archive_path")
+        needed = reduce(Column.__or__, [(path >= first) & (path < end) for first, end in ranges], F.lit(False))
         pruned = {name: self.table(name).where(needed) for name in ("rtp_chunks", "sip_chunks")}
         return CallTables(self.spark, self.folder, {**self.frames, **pruned})
 
