@@ -30,7 +30,7 @@ from callweave.llm.common import WordHashes, prepare, read_table, remainder, sto
 
 CONTEXT_BITS = 16
 CONTEXTS = 1 << CONTEXT_BITS
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 1_500_000
 BUCKET_TOKENS = 3_000_000
 # Times that the shared totals are drawn anew, and sweeps within a bucket each time.
 ROUNDS = 2
