@@ -131,7 +131,7 @@ def extract(
     tables: CallTables,
     profile: str = "current",
     persist: bool = True,
-    keep_data: bool = True,
+    keep_data: bool | int = True,
     kinds: tuple[str, ...] = ("sip", "rtp"),
     store_path: str | None = None,
 ) -> Extraction:

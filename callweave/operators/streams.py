@@ -97,7 +97,9 @@ class _Batch:
         return batch
 
 
-def _parse_partition(keep_data: bool):
+def _parse_partition(keep_data: bool | int):
+    kept_bytes = None if keep_data is True else int(keep_data)
+
     def run(batches):
         out = _Batch()
         key = None
@@ -161,7 +163,7 @@ def _parse_partition(keep_data: bool):
                         incl_len=pk.incl_len,
                         orig_len=pk.orig_len,
                         data_sha256=hashlib.sha256(pk.data).hexdigest(),
-                        data=pk.data if keep_data else None,
+                        data=pk.data[:kept_bytes] if keep_data else None,
                     )
                     if out.full():
                         yield out.take()
@@ -175,11 +177,13 @@ def _parse_partition(keep_data: bool):
     return run
 
 
-def parse_captures(pieces: DataFrame, keep_data: bool = True) -> DataFrame:
+def parse_captures(pieces: DataFrame, keep_data: bool | int = True) -> DataFrame:
     """Reassemble and parse captures.
 
     ``pieces``: cdr_id, filename, kind, pos, body — one row per member of a
     capture (copies of a member are read once).  Returns STREAM_SCHEMA rows.
+    ``keep_data`` keeps all packet bytes, none, or as many of each packet's
+    first bytes as it says.
     """
     keys = ["cdr_id", "filename", "kind"]
     ordered = (

@@ -104,12 +104,15 @@ def stored_manifest(spark: SparkSession, folder: str, window: RunWindow, profile
     return spark.read.parquet(path)
 
 
-def extraction_facts(spark, folder, window, profile="current", kinds=("sip", "rtp")):
-    """Capture and packet facts (no packet bytes) of the window's calls, parsed once into a run folder."""
+def extraction_facts(spark, folder, window, profile="current", kinds=("sip", "rtp"), keep_data=False):
+    """Capture and packet facts of the window's calls, parsed once into a run folder.
+
+    ``keep_data`` says how much of the packet bytes to keep, as in ``parse_captures``.
+    """
     run_dir = fresh_run_dir(spark, "extract")
     t = load_tables(spark, folder).within(window)
     m = stored_manifest(spark, folder, window, profile, run_dir)
-    return extract(m, t, profile, keep_data=False, kinds=kinds, store_path=os.path.join(run_dir, "stream"))
+    return extract(m, t, profile, keep_data=keep_data, kinds=kinds, store_path=os.path.join(run_dir, "stream"))
 
 
 def sip_capture_extract(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
