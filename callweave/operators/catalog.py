@@ -95,7 +95,7 @@ def missing_archive_check(tables: CallTables, window: RunWindow) -> DataFrame:
     """Archives the window's manifest calls need but the spool listing lacks."""
     from callweave.operators.manifest import build_manifest
 
-    return missing_archives(build_manifest(tables, window), tables)
+    return missing_archives(build_manifest(tables, window, position_text=False), tables)
 
 
 # Reference SQL (DuckDB) of the catalog over the listing and sensors views.

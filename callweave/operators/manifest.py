@@ -52,11 +52,15 @@ def call_names(tables: CallTables, call_ids: DataFrame) -> DataFrame:
     return names.groupBy("cdr_id", "filename").agg(F.count(F.lit(1)).alias("name_rows"))
 
 
-def build_manifest(tables: CallTables, window: RunWindow, profile: str = "current") -> DataFrame:
+def build_manifest(
+    tables: CallTables, window: RunWindow, profile: str = "current", position_text: bool = True
+) -> DataFrame:
     """Full manifest with the columns the rebuild needs downstream.
 
     Columns: cdr_id, filename, connect_duration, tar_positions, has_rtp,
-    calldate, id_sensor, minute.
+    calldate, id_sensor, minute.  ``position_text=False`` leaves out
+    ``tar_positions``: the positions of a call are then never gathered in one
+    row, only whether there are any.
     ``profile='legacy'`` drops calls without positions and routes on the
     position text alone.
     """
@@ -65,28 +69,32 @@ def build_manifest(tables: CallTables, window: RunWindow, profile: str = "curren
     calls = select_calls(tables, window)
     ids = calls.select("cdr_id")
     names = call_names(tables, ids)
-    positions = call_positions(tables, ids)
+    if position_text:
+        positions = call_positions(tables, ids)
+    else:
+        indexed = tables.cdr_tar_part.where("pos IS NOT NULL").select("cdr_id").join(ids, "cdr_id", "left_semi")
+        positions = indexed.distinct().withColumn("positions", F.lit(True))
     how = "left" if profile == "current" else "inner"
     rows = calls.join(names, "cdr_id", "inner").join(positions, "cdr_id", how)
-    repeated = F.when(F.col("name_rows") == 1, F.col("positions")).otherwise(
-        F.sort_array(F.flatten(F.array_repeat(F.col("positions"), F.col("name_rows").cast("int"))))
-    )
-    tar_positions = F.array_join(F.transform(repeated, lambda p: p.cast("string")), ",")
     duration = coerce_duration("raw_duration")
-    out = rows.select(
+    has_rtp = F.col("positions").isNotNull()
+    if profile == "current":
+        has_rtp = (duration > 0) & has_rtp
+    columns = [
         "cdr_id",
         "filename",
         duration.alias("connect_duration"),
-        tar_positions.alias("tar_positions"),
         "calldate",
         "id_sensor",
         minute_of("calldate").alias("minute"),
-    )
-    if profile == "current":
-        has_rtp = (F.col("connect_duration") > 0) & F.col("tar_positions").isNotNull()
-    else:
-        has_rtp = F.coalesce(F.length("tar_positions") > 0, F.lit(False))
-    return out.withColumn("has_rtp", has_rtp)
+        has_rtp.alias("has_rtp"),
+    ]
+    if position_text:
+        repeated = F.when(F.col("name_rows") == 1, F.col("positions")).otherwise(
+            F.sort_array(F.flatten(F.array_repeat(F.col("positions"), F.col("name_rows").cast("int"))))
+        )
+        columns.append(F.array_join(F.transform(repeated, lambda p: p.cast("string")), ",").alias("tar_positions"))
+    return rows.select(*columns)
 
 
 def call_manifest(tables: CallTables, window: RunWindow) -> DataFrame:

@@ -147,7 +147,7 @@ def unclaimed_rtp_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def span_sip_matches(t: CallTables) -> DataFrame:
     """sip member matches of every manifest row over the whole span, all sensors."""
-    m = with_archive_paths(build_manifest(t, SPAN_WINDOW), t)
+    m = with_archive_paths(build_manifest(t, SPAN_WINDOW, position_text=False), t)
     return match_sip_members(m.select("cdr_id", "filename", "sip_archive"), t.sip_chunks)
 
 

@@ -96,7 +96,7 @@ def classify(ex: Extraction, profile: str) -> DataFrame:
         F.col("started_at").alias("rtp_started_at"),
     )
     rows = (
-        m.select("cdr_id", "filename", "has_rtp", "connect_duration", "tar_positions", "calldate", "id_sensor", "minute")
+        m.drop("sip_archive", "rtp_archive")
         .join(sip, ["cdr_id", "filename"], "left")
         .join(rtp, ["cdr_id", "filename"], "left")
         .join(ex.rtp_status, ["cdr_id", "filename"], "left")
@@ -159,7 +159,8 @@ def plan_outcomes(
     if only_ids is not None:
         tables = tables.with_table("cdr", tables.cdr.join(only_ids.select(F.col("cdr_id").alias("id")).distinct(), "id", "left_semi"))
     tables = tables.within(window)
-    manifest = build_manifest(tables, window, profile)
+    # Only the older run's success report lists the positions of a call.
+    manifest = build_manifest(tables, window, profile, position_text=profile == "legacy")
     manifest = store(manifest, os.path.join(run_dir, "manifest"))
     query_time = time.perf_counter() - t0
 
@@ -267,7 +268,8 @@ def rebuild(
     outcomes = rows.select(
         "cdr_id", "filename", "status", packets_col.alias("packets"),
         F.when(F.col("written_path").isNotNull(), output_path(out_dir, "cdr_id")).alias("output_path"),
-        "has_rtp", "connect_duration", "tar_positions", "calldate", "id_sensor", "minute",
+        "has_rtp", "connect_duration", "calldate", "id_sensor", "minute",
+        *(["tar_positions"] if profile == "legacy" else []),
         "sip_members", "sip_size", "sip_records", "sip_valid", "rtp_status", "rtp_size", "rtp_records", "rtp_valid",
         "written_size", "written_sha256", "read_back_ok",
         F.lit(plan.query_time).alias("query_time"),

@@ -82,7 +82,7 @@ def missing_archive_check(spark: SparkSession, folder: str, window: RunWindow =
 
 def _window_manifest(spark: SparkSession, folder: str, window: RunWindow, profile: str = "current"):
     t = load_tables(spark, folder).within(window)
-    return t, cat.with_archive_paths(man.build_manifest(t, window, profile), t)
+    return t, cat.with_archive_paths(man.build_manifest(t, window, profile, position_text=False), t)
 
 
 def sip_member_match(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -100,7 +100,7 @@ def stored_manifest(spark: SparkSession, folder: str, window: RunWindow, profile
     """
     t = load_tables(spark, folder)
     path = os.path.join(run_dir, "manifest")
-    man.build_manifest(t, window, profile).write.parquet(path)
+    man.build_manifest(t, window, profile, position_text=False).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -171,3 +171,11 @@ def test_calls_without_packets_get_an_empty_capture(spark, tmp_path):
         mixed = packets.union(packets.selectExpr("cdr_id", "filename", "1L", "6L", "3L", "data", "2L"))
         row = write_merged_captures(mixed, calls.where("cdr_id = 1"), str(tmp_path / f"mixed-{fmt}"), fmt).first()
         assert row.read_back_ok == (fmt == "pcapng") and os.listdir(tmp_path / f"mixed-{fmt}") == (["1.pcap"] if fmt == "pcapng" else [])
+
+
+def test_routes_without_gathering_positions(spark, small):
+    for profile in ("current", "legacy"):
+        whole, lean = (build_manifest(load_tables(spark, small), SPAN_WINDOW, profile, position_text=text) for text in (True, False))
+        columns = ["cdr_id", "filename", "connect_duration", "has_rtp"]
+        assert sorted(whole.select(*columns).collect()) == sorted(lean.select(*columns).collect())
+        assert "collect_list" not in lean._jdf.queryExecution().toString()
