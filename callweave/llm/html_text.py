@@ -3,9 +3,10 @@
 A page becomes a sequence of text blocks, each with the path of tags from the
 root. Text length and punctuation are summed per path; their ratios to the
 number of blocks are fused, smoothed along the page and compared with a
-threshold. The blocks above it are content. They name the element that holds
-the article, and the article is every block of that element outside menus,
-adverts, forms, comments and the like.
+threshold. The blocks above it are content. If most of it stands in an
+<article> or <main>, that element is the article. Otherwise the article is
+every part of the page with content, what stands between these parts, and the
+heading before them. Menus, adverts, forms, comments and the like are left out.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ _INLINE = frozenset(
 _CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _ARTICLE = frozenset(("article", "main"))
 # Elements that are parts of a text and never hold all of it.
-_PARTS = _INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote"}
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_PARTS = _INLINE | _HEADINGS | {"p", "li", "blockquote"}
 # Elements, and words in class, id or role, that mark what surrounds an article.
 _AROUND = frozenset("nav footer aside form button menu dialog head fieldset".split())
 _AROUND_WORDS = frozenset(
@@ -153,8 +155,8 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
     return np.convolve(np.pad(fused, 1, mode="edge"), SMOOTHING, mode="valid")
 
 
-def _holder(content: list[Block]) -> Element:
-    """The innermost element that holds most of the content's text, widened to its article if it is in one."""
+def _holder(content: list[Block], share: float) -> Element:
+    """The innermost element that holds more than ``share`` of the content's text."""
     weight: Counter[int] = Counter()
     total, waiting, held = 0, [], {}
 
@@ -169,13 +171,46 @@ def _holder(content: list[Block]) -> Element:
         total += len(block.text)
     while True:  # ends at the root, which holds everything
         holder = held[-heappop(waiting)]
-        if holder.parent is None or weight[holder.number] * 2 > total and holder.name not in _PARTS:
-            break
+        if holder.parent is None or weight[holder.number] > share * total and holder.name not in _PARTS:
+            return holder
         hand_up(holder.parent, weight[holder.number])
-    outer = holder
-    while outer is not None and outer.name not in _ARTICLE:
-        outer = outer.parent
-    return outer or holder
+
+
+def _branches(blocks: list[Block], holder: Element) -> list[int | None]:
+    """For each block the child of ``holder`` that it stands in, or ``holder`` itself; None outside of it."""
+    known: dict[int, int | None] = {holder.number: holder.number}
+
+    def branch(element: Element | None) -> int | None:
+        chain = []
+        while element is not None and element.number not in known:
+            chain.append(element.number)
+            element = element.parent
+        found = None if element is None else known[element.number]
+        if element is holder and chain:
+            found = chain[-1]
+        known.update(dict.fromkeys(chain, found))
+        return found
+
+    return [branch(b.element) for b in blocks]
+
+
+def _is_heading(block: Block) -> bool:
+    element = block.element
+    while element.name in _INLINE:
+        element = element.parent
+    return element.name in _HEADINGS
+
+
+def _title_start(blocks: list[Block], first: int) -> int:
+    """Where an article starts whose text starts at ``first``: at the heading before it, unless links lie between."""
+    at = first
+    while at > 0 and not _is_heading(blocks[at]) and (at == first or blocks[at].linked < len(blocks[at].text)):
+        at -= 1
+    if not _is_heading(blocks[at]):
+        return first
+    while at > 0 and _is_heading(blocks[at - 1]):
+        at -= 1
+    return at
 
 
 def main_text(html: str) -> str:
@@ -185,20 +220,18 @@ def main_text(html: str) -> str:
         return ""
     scores = path_scores(blocks)
     least = THRESHOLD * scores.mean()
-    content = [block for block, score in zip(blocks, scores) if score >= least]
-    holder = _holder(content)
-    inside = {holder.number: True}
-
-    def within(element: Element | None) -> bool:
-        chain = []
-        while element is not None and element.number not in inside:
-            chain.append(element.number)
-            element = element.parent
-        answer = element is not None and inside[element.number]
-        inside.update(dict.fromkeys(chain, answer))
-        return answer
-
-    return "\n\n".join(b.text for b in blocks if within(b.element))
+    passed = scores >= least
+    content = [block for block, p in zip(blocks, passed) if p]
+    most = article = _holder(content, 0.5)
+    while article is not None and article.name not in _ARTICLE:
+        article = article.parent
+    inside = [k for k, branch in enumerate(_branches(blocks, article or most)) if branch is not None]
+    if article is None:
+        branches = _branches(blocks, _holder(content, 1 - 0.5 / sum(len(b.text) for b in content)))
+        telling = {branch for branch, p in zip(branches, passed) if p}
+        parts = [k for k, branch in enumerate(branches) if branch in telling] + inside
+        inside = range(_title_start(blocks, min(parts)), max(parts) + 1)
+    return "\n\n".join(blocks[k].text for k in inside)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

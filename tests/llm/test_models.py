@@ -27,6 +27,17 @@ def test_odd_pages(page, text):
     assert main_text(page) == text
 
 
+def test_article_without_an_element_of_its_own():
+    long, short = "<p>A sentence of the text, with a comma, and an end.</p>" * 6, "<p>Another sentence of it, with a comma, and an end.</p>" * 4
+    menu = "<div><a href=/>Home</a></div><div><a href=/a>About</a></div>"
+    words = lambda html: re.sub(r"<[^>]*>", " ", html).split()
+    assert main_text("<div><h1>Title</h1><div>The body, in one piece.</div></div>").split() == words("Title The body, in one piece.")
+    page = f"{menu}<div><h1><a href=/t>Title</a></h1><span>By A</span><div>{long}</div></div>{menu}"
+    assert main_text(page).split() == words(f"Title By A {long}")
+    page = f"<body>{menu}<div>{long}</div><h2>Part two</h2><div>{short}<ul><li>A point</ul></div>{menu}</body>"
+    assert main_text(page).split() == words(f"{long} Part two {short} A point")
+
+
 def test_clauses_count_not_words():
     words = toxicity.WordTransducer({})
     counts = lambda text: toxicity.clause_counts(text, words)
