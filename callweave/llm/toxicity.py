@@ -1,10 +1,11 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
 One transducer reads words and writes symbols: insult, threat, target,
-negation, reported speech. A second one reads the symbols of a clause and
-writes what the clause says: an insult, an insult aimed at somebody, a denied
-or a reported one, or a threat against somebody. A text is scored by its
-matched clauses, never by isolated words.
+negation, reported speech. A second one reads the symbols of a clause in order
+and writes what the clause says: an insult aimed at somebody, a denied or a
+reported one, a threat against somebody, or a plain insult. Everyday words are
+plain insults only in a pile of them: who takes out the trash, or sees a clown,
+insults nobody. Words that labelled clean texts do not use need no company.
 
 The grammar starts with common insults. Labelled texts add the stems that
 toxic texts use and others do not, and set the weight of each clause type.
@@ -39,11 +40,29 @@ INSULTS = (
     " basura cabrón escoria estúpido gilipollas imbécil inútil patético"
 ).split()
 THREATS = "kill murder hurt destroy beat stab shoot hang burn umbringen töten schlagen tuer frapper détruire matar golpear destruir".split()
-TARGETS = "you your yours yourself u he she him her they them these those du dich dir ihr euch tu toi vous te ti usted ustedes vosotros".split()
+TARGETS = "you your yours yourself u he she him her they them these those du dich dir ihr euch tu toi vous te ti usted ustedes vosotros tú er sie il elle ils elles él ella ellos".split()
+# Targets that an insult follows without a verb, as in "you fool".
+ADDRESSED = "you u du ihr tu tú toi vous usted ustedes vosotros".split()
+# Targets that stand before the verb of a threat, as in "je vais te tuer".
+OBJECTS = "dich euch te vous".split()
+# Verbs that say what their target is, and both in one word.
+VERBS = "are is am was were be been r bist ist seid sind war warst es est sont êtes étais était eres son sois era eras".split()
+SHORT_FORMS = "you're he's she's they're".split()
+COMPARISONS = "like wie comme como".split()
+# Words that may stand between a target and what it is called; so may all adverbs.
+ARTICLES = "a an one such ein eine un une una unos unas des".split()
+BETWEEN = (
+    "the so just all nothing but and or more than as very too quite total complete absolute utter real big little old dirty sick damn damned bloody fucking"
+    " ganz und sehr si très et muy tan y"
+).split()
 NEGATIONS = "not never no isn't aren't wasn't don't doesn't didn't won't nicht kein keine nie niemals pas jamais nunca jamás ni".split()
 REPORTS = "said says wrote writes called quoted quote claimed reported sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, CLAUSE_END = 1, 2, 4, 8, 16, 32
+INSULT, THREAT, TARGET, NEGATION, REPORT, CLAUSE_END, ADDRESS, OBJECT, VERB, LIKE, FILLER, ARTICLE, TELLING = (1 << k for k in range(13))
+_SYMBOLS = (
+    (INSULT, INSULTS), (THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (ADDRESS, ADDRESSED),
+    (OBJECT, OBJECTS), (VERB, VERBS), (TARGET | VERB, SHORT_FORMS), (LIKE, COMPARISONS), (FILLER, BETWEEN), (FILLER | ARTICLE, ARTICLES),
+)
 _HIT = INSULT | THREAT
 
 PLAIN, AIMED, DENIED, REPORTED, THREATENING = range(5)
@@ -53,10 +72,17 @@ PRIOR_STRENGTH = 1.0
 
 # States of the clause transducer.
 _OPEN, _DENYING, _REPORTING = range(3)
+# What an insult needs to be aimed: to come next, after an article too, or after one more word too.
+_NOT_AIMED, _NEXT, _NAMING, _DESCRIBING = range(4)
 # How many words a negation reaches.
 _NEGATION_REACH = 2
+# How many words lie at most between a target and its verb, a threat and its target, and an object and its threat.
+_VERB_REACH, _THREAT_REACH, _OBJECT_REACH = 2, 5, 2
+# How many words apart different insults make a pile.
+PILE_WORDS = 200
 
 _PART = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+_ADVERB_ENDS = ("ly", "ment", "mente")
 _STEM_LENGTHS = range(4, 9)
 
 
@@ -73,7 +99,7 @@ class WordTransducer(dict):
         super().__init__()
         self.learned = learned
         self.fixed: dict[str, int] = {}
-        for symbol, words in ((INSULT, INSULTS), (THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)):
+        for symbol, words in _SYMBOLS:
             for word in words:
                 self.fixed[word] = self.fixed.get(word, 0) | symbol
 
@@ -81,35 +107,61 @@ class WordTransducer(dict):
         if len(self) >= 300_000:
             self.clear()
         symbols = CLAUSE_END if word[-1] in ".,;:!?|" else 0
-        for part in _PART.findall(word):
-            symbols |= self.fixed.get(part, 0)
+        for part in _PART.findall(word.replace("’", "'")):
+            symbols |= self.fixed.get(part, FILLER if part.endswith(_ADVERB_ENDS) else 0)
             if any(s in self.learned for s in stems(part)):
-                symbols |= INSULT
+                listed = any(self.fixed.get(part[:n], 0) & INSULT for n in range(3, len(part) + 1))
+                symbols |= INSULT if listed else INSULT | TELLING
         self[word] = symbols
         return symbols
 
 
 def read_clause(symbols: list[int]) -> int | None:
     """What a clause says, from the symbols of its words; None if it says nothing toxic."""
-    state, reach, aimed = _OPEN, 0, any(s & TARGET for s in symbols)
+    state, reach = _OPEN, 0
+    # How many more words may come before the verb of a target, the target of a threat or the threat to an object.
+    verb = target = threat = 0
+    aimed, likened, threatened = _NOT_AIMED, None, _OPEN
     found = None
+
+    def say(says: int, state: int) -> None:
+        nonlocal found
+        # The plainest toxic reading of a clause counts.
+        if found in (None, DENIED, REPORTED, PLAIN):
+            says = (says, DENIED, REPORTED)[state]
+            found = says if found is None or says not in (DENIED, REPORTED) else found
+
     for s in symbols:
         if s & REPORT:
             state = _REPORTING
         elif s & NEGATION and state != _REPORTING:
             state, reach = _DENYING, _NEGATION_REACH + 1
-        if s & INSULT or s & THREAT and aimed:
-            if state == _REPORTING:
-                says = REPORTED
-            elif state == _DENYING:
-                says = DENIED
-            elif s & INSULT:
-                says = AIMED if aimed else PLAIN
-            else:
-                says = THREATENING
-            # The plainest toxic reading of a clause counts.
-            if found is None or found in (DENIED, REPORTED):
-                found = says
+        if s & TARGET:
+            if target:
+                say(THREATENING, threatened)
+            if likened == LIKE:
+                say(AIMED, state)
+        if s & INSULT:
+            if aimed:
+                say(AIMED, state)
+            elif s & TELLING:
+                say(PLAIN, state)
+        if s & THREAT:
+            if threat:
+                say(THREATENING, state)
+            target, threatened = _THREAT_REACH + 2, state
+        likened = INSULT if s & INSULT else LIKE if s & LIKE and likened == INSULT else None
+        if s & VERB and (verb or s & TARGET):
+            aimed = _NAMING
+        elif s & ADDRESS:
+            aimed = _NEXT
+        elif aimed == _NAMING and s & ARTICLE:
+            aimed = _DESCRIBING
+        elif not s & (FILLER | INSULT | NEGATION):
+            aimed = _NEXT if aimed == _DESCRIBING else _NOT_AIMED
+        verb = _VERB_REACH + 1 if s & TARGET else max(0, verb - 1)
+        threat = _OBJECT_REACH + 1 if s & OBJECT else max(0, threat - 1)
+        target = max(0, target - 1)
         if state == _DENYING:
             reach -= 1
             state = _DENYING if reach else _OPEN
@@ -119,10 +171,16 @@ def read_clause(symbols: list[int]) -> int | None:
 def clause_counts(text: str, words: WordTransducer) -> list[int]:
     """How many clauses of each type a text has."""
     counts = [0] * 5
-    symbols = list(map(words.__getitem__, text.lower().split()))
-    array = np.array(symbols, dtype=np.uint8)
+    split = text.lower().split()
+    symbols = list(map(words.__getitem__, split))
+    array = np.array(symbols, dtype=np.uint16)
     hits = np.flatnonzero(array & _HIT)
     if len(hits):
+        insults = np.flatnonzero(array & INSULT).tolist()
+        for a, b in zip(insults, insults[1:]):
+            if b - a <= PILE_WORDS and _PART.findall(split[a]) != _PART.findall(split[b]):
+                symbols[a] |= TELLING
+                symbols[b] |= TELLING
         ends = np.concatenate([np.flatnonzero(array & CLAUSE_END), [len(symbols) - 1]])
         for clause in np.unique(np.searchsorted(ends, hits)):
             says = read_clause(symbols[ends[clause - 1] + 1 if clause else 0 : ends[clause] + 1])

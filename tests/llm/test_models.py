@@ -46,6 +46,20 @@ def test_clauses_count_not_words():
     assert counts("she said that you are an idiot.") == [0, 0, 0, 1, 0]
     assert counts("i will kill you.") == [0, 0, 0, 0, 1]
     assert counts("kill the process. you can do it.") == [0, 0, 0, 0, 0]
+    # Made-up insults in other orders and languages.
+    for text in ("you're such a complete idiot", "you fool", "your friends are really stupid", "du bist ein idiotischer Trottel", "we need no trash like you"):
+        assert counts(text)[toxicity.AIMED] == 1, text
+    assert counts("ich werde dich umbringen") == counts("je vais te tuer") == [0, 0, 0, 0, 1]
+
+
+def test_everyday_words_insult_nobody():
+    words, grammar = toxicity.WordTransducer({"trash$": 5.0, "slurword": 5.0}), toxicity.Grammar({}, toxicity.PRIOR_WEIGHTS)
+    score = lambda text: grammar.scores(np.array([toxicity.clause_counts(text, words)]))[0]
+    clean = ["They took out the trash before you came.", "The clown waved at us.", "A pig lives on the farm, and you can feed it.", "You can kill the process."]
+    for text in [*clean, ("and so the day went on, as all days do. " * 40).join(clean)]:
+        assert score(text) < toxicity.TOXIC_FROM, text
+    for text in ("Worthless trash, all of it, and pathetic.", "The slurwords are here."):  # made-up insults
+        assert score(text) >= toxicity.TOXIC_FROM, text
 
 
 def test_toxicity_on_held_out_documents(spark, medium):
