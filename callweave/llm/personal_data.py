@@ -31,6 +31,16 @@ CONTEXT = {
     "iban": ("iban", "account", "bank", "transfer", "konto"),
     "ssn": ("ssn", "social security", "social-security"),
 }
+# Characters of an account number by country; those of other countries may have any length.
+IBAN_CHARS = {
+    country: int(chars)
+    for chars, countries in (x.split(":") for x in (
+        "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA"
+        " 23:AE,GI,IL,IQ,OM,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM"
+        " 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU"
+    ).split())
+    for country in countries.split(",")
+}
 # Words near a span that speak for a mere identifier.
 COUNTER_CONTEXT = ("version", "order no", "invoice no", "isbn", "tracking")
 CONTEXT_CHARS = 40
@@ -41,7 +51,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 
@@ -98,9 +109,16 @@ def _phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    for m in _IBAN.finditer(text):
-        if mod97(m.group().replace(" ", "")):
-            yield m.span()
+    """Capitals and numbers may follow an account number, so every word may be its last; the longest that passes counts."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        at = m.start() + 1
+        for end in reversed([e.start() for e in _WORD_END.finditer(text, m.start(), min(m.end() + 1, len(text))) if e.start() <= m.end()]):
+            account = text[m.start() : end].replace(" ", "")
+            if len(account) == IBAN_CHARS.get(account[:2], max(15, len(account))) and mod97(account):
+                yield m.start(), end
+                at = end
+                break
 
 
 def _ssns(text: str) -> Iterator[tuple[int, int]]:

@@ -116,6 +116,13 @@ def test_personal_data(documents, texts):
     assert ("iban", 0, 22) in out[50_002]
 
 
+def test_account_numbers_before_capitals_and_numbers():
+    # Published example numbers, none of a real account.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    text = f"IBAN {german} BIC COBADEFFXXX, {british} {german} 2024 EUR, {german}5, {german[:-1]}1 BIC"
+    assert [text[s["start"] : s["end"]] for s in personal_data.find_spans(text) if s["kind"] == "iban"] == [german, british, german]
+
+
 def test_neighbours_recall_and_order(spark, medium):
     df = spark.read.parquet(f"{medium}/embeddings.parquet")
     rows = df.collect()
