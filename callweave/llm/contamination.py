@@ -1,11 +1,11 @@
 """Benchmark passages in documents: SimHash of item-sized windows, then exact similarity.
 
 Each item has a 64-bit SimHash of its five-word shingles. Every window of a
-document that is as long as an item, and holds at least one shingle of any
-item, gets its SimHash too; a window without one has similarity zero to all
-items. A multi-index over the eight bytes of the fingerprints finds all items
-within the radius of a window: 15 differing bits in eight blocks leave one
-block with at most one. The weighted shingles then give the exact similarity.
+document that is as long as an item, and holds enough shingles of items to be
+similar to one, gets its SimHash too. A multi-index over the eight bytes of the
+fingerprints finds all items within the radius of a window: 15 differing bits
+in eight blocks leave one block with at most one. The weighted shingles then
+give the exact similarity.
 """
 
 from __future__ import annotations
@@ -52,15 +52,18 @@ def _bit_sums(shingles: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """The benchmark items of one pass, by their length in shingles."""
+    """The benchmark items of one pass, by their length in shingles.
 
-    def __init__(self, items: list[tuple[int, bytes]]):
+    ``spread`` says how many texts of the whole benchmark hold a shingle, if more than one.
+    """
+
+    def __init__(self, items: list[tuple[int, bytes]], spread: dict[int, int]):
         self.known = WordHashes()
         found = [(item, shingle_hashes(text, self.known)) for item, text in items]
         self.items = [(item, Counter(s.tolist())) for item, s in found if len(s)]
-        spread = Counter(x for _, shingles in self.items for x in shingles)
         # A shingle that many items share says less about each of them.
-        self.weight = {x: 1 / n for x, n in spread.items()}
+        self.weight = {x: 1 / spread.get(x, 1) for _, shingles in self.items for x in shingles}
+        self.total = [sum(self.weight[x] * n for x, n in shingles.items()) for _, shingles in self.items]
         self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
         by_length: defaultdict[int, list[int]] = defaultdict(list)
         prints = []
@@ -71,11 +74,15 @@ class ItemIndex:
         self.lengths = {n: (np.array(ks), np.array([prints[k] for k in ks])) for n, ks in by_length.items()}
 
     def similarity(self, shingles: np.ndarray, item: int) -> float:
-        """Weighted Jaccard similarity of a window and an item, repeats included."""
+        """Weighted Jaccard similarity of a window and an item, repeats included.
+
+        What the item lacks weighs as much as the mean shingle of the item.
+        """
         window, wanted = Counter(shingles.tolist()), self.items[item][1]
-        shared = sum(self.weight[x] * min(n, window[x]) for x, n in wanted.items() if x in window)
-        both = sum(self.weight.get(x, 1.0) * n for c in (window, wanted) for x, n in c.items())
-        return shared / (both - shared)
+        both = {x: min(n, window[x]) for x, n in wanted.items() if x in window}
+        shared = sum(self.weight[x] * n for x, n in both.items())
+        foreign = (len(shingles) - sum(both.values())) / wanted.total()
+        return shared / (self.total[item] * (1 + foreign))
 
     def matches(self, text: bytes, least: float = LEAST_SIMILARITY) -> list[tuple[int, float, int]]:
         """Item, similarity and first word of the best window for each item found in ``text``."""
@@ -95,7 +102,9 @@ class ItemIndex:
             held = np.cumsum(held)
             for length, (items, prints) in self.lengths.items():
                 size = min(length, len(near))
-                starts = np.flatnonzero(held[size:] > held[: len(held) - size])
+                inside = held[size:] - held[: len(held) - size]
+                # With more foreign shingles than this, no window reaches the least similarity.
+                starts = np.flatnonzero((inside > 0) & ((size - inside) * least <= length * (1 - least) + 1e-6))
                 windows = np.packbits((sums[starts + size] - sums[starts]) * 2 > size, axis=1)
                 for some in range(0, len(starts), 4096):
                     w = windows[some : some + 4096]
@@ -111,6 +120,18 @@ class ItemIndex:
         return [(self.items[item][0], *found) for item, found in sorted(best.items())]
 
 
+def _shingles(texts: DataFrame) -> DataFrame:
+    """One row with ``shingle`` for each different shingle of each text."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            for text in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(shingle_hashes(text.as_py(), known)).view(np.int64))], ["shingle"])
+
+    return texts.mapInArrow(shingles, "shingle long")
+
+
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_SIMILARITY
 ) -> DataFrame:
@@ -128,13 +149,18 @@ def find_benchmark_passages(
     passes = max(1, -(-count // ITEMS_PER_PASS), -(-size // BYTES_PER_PASS))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = docs.select(id_col).schema[0].dataType.simpleString()
+    spread = stored(_shingles(items.select("text").distinct()).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
     found = None
     for k in range(passes):
-        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
-        held = spark.sparkContext.broadcast([(r.item_id, bytes(r.text)) for r in some])
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
+        some = part.orderBy("item_id", "text").collect()
+        shared = spread.join(_shingles(part.select("text")), "shingle", "left_semi").toArrow()
+        shared = (shared["shingle"].to_numpy().view(np.uint64), shared["n"].to_numpy())
+        held = spark.sparkContext.broadcast(([(r.item_id, bytes(r.text)) for r in some], shared))
 
         def search(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(held.value)
+            texts, shared = held.value
+            index = ItemIndex(texts, dict(zip(*(x.tolist() for x in shared))))
             for batch in batches:
                 at, pairs = [], []
                 for row, text in enumerate(batch.column(1)):
