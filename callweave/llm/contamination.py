@@ -3,9 +3,10 @@
 Each item has a 64-bit SimHash of its five-word shingles. Every window of a
 document that is as long as an item, and holds enough shingles of items to be
 similar to one, gets its SimHash too. A multi-index over the eight bytes of the
-fingerprints finds all items within the radius of a window: 15 differing bits
-in eight blocks leave one block with at most one. The weighted shingles then
-give the exact similarity.
+fingerprints finds all items within the radius of a window: 23 differing bits
+in eight blocks leave one block with at most two. The weighted shingles then
+give the exact similarity. Windows at the least similarity differ in ten bits
+on average, so hardly any lies beyond the radius.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from callweave.llm.common import WordHashes, packed, prepare, read_table, stored
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 23
 # Bounds of the items held by one task at a time; more items are handled in further passes.
 ITEMS_PER_PASS = 20_000
 BYTES_PER_PASS = 32_000_000
 _FILTER_BITS = 22
-_NEAR_BYTES = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= 1
+_NEAR_BYTES = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= 2
 
 
 def shingle_hashes(text: bytes, known: WordHashes) -> np.ndarray:

@@ -181,7 +181,7 @@ def test_benchmark_passages(spark, documents):
 
 def test_benchmark_passages_with_one_word_changed(spark, documents, monkeypatch):
     rng = np.random.default_rng(6)
-    items = [[f"w{x}" for x in rng.integers(0, 10**9, 54)] for _ in range(4)]
+    items = [[f"w{x}" for x in rng.integers(0, 10**9, 54)] for _ in range(400)]
     docs = [(k, " ".join(["before", *t[:27], "other", *t[28:], "after"])) for k, t in enumerate(items)]
     # Every second item stands in the benchmark twice.
     rows = [(k, " ".join(t)) for k, t in enumerate(items)] + [(k + 1000, " ".join(t)) for k, t in enumerate(items) if k % 2]
@@ -189,7 +189,7 @@ def test_benchmark_passages_with_one_word_changed(spark, documents, monkeypatch)
     pairs = lambda: {(r.doc_id, r.item_id): (round(r.similarity, 9), r.first_word) for r in contamination.find_benchmark_passages(documents(docs), table).collect()}
     found = pairs()
     assert found == {(k % 1000, k): (round(45 / 55, 9), 1) for k, _ in rows}
-    monkeypatch.setattr(contamination, "ITEMS_PER_PASS", 2)
+    monkeypatch.setattr(contamination, "ITEMS_PER_PASS", 250)
     assert pairs() == found
 
 
