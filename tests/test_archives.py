@@ -10,7 +10,7 @@ import tarfile
 from callweave.plans import archives
 from callweave.sources.archives import tar_members, unzipped
 
-from conftest import duck
+from helpers import duck
 
 
 def made_up_tar(names, form=tarfile.GNU_FORMAT):

@@ -7,7 +7,7 @@ import pytest
 from callweave.operators import catalog, manifest
 from callweave.plans import audits, selection
 
-from conftest import duck, rows_of
+from helpers import duck, rows_of
 
 CASES = [
     ("call_manifest", selection.call_manifest, manifest.CALL_MANIFEST_SQL),
