@@ -9,16 +9,16 @@ once and shuffled once, by capture.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from callweave.functions.columns import rtp_member_name
 from callweave.operators.catalog import archive_catalog, with_archive_paths
 from callweave.operators.matching import match_sip_members
-from callweave.operators.streams import parse_captures, split_stream
-from callweave.sources.tables import CallTables
+from callweave.operators.streams import in_segments, parse_captures
+from callweave.sources.tables import CallTables, store
 
 
 def sip_matches(manifest: DataFrame, tables: CallTables) -> DataFrame:
@@ -27,10 +27,10 @@ def sip_matches(manifest: DataFrame, tables: CallTables) -> DataFrame:
 
 
 def sip_pieces(matches: DataFrame, tables: CallTables) -> DataFrame:
+    """The matched members with their bodies, in segments."""
     bodies = tables.sip_chunks.select("archive_path", "pos", "body")
-    return matches.join(bodies, ["archive_path", "pos"], "inner").select(
-        "cdr_id", "filename", F.lit("sip").alias("kind"), "pos", "body"
-    )
+    placed = in_segments(matches.select("cdr_id", "filename", F.lit("sip").alias("kind"), "archive_path", "pos"))
+    return placed.join(bodies, ["archive_path", "pos"]).drop("archive_path")
 
 
 def rtp_position_checks(manifest: DataFrame, tables: CallTables) -> DataFrame:
@@ -75,11 +75,11 @@ def rtp_call_status(checks: DataFrame) -> DataFrame:
 
 
 def rtp_pieces(checks: DataFrame, status: DataFrame, tables: CallTables) -> DataFrame:
+    """The members of captures whose every position is right, with their bodies, in segments."""
     ok = checks.join(status.where(F.col("rtp_status") == "ok"), ["cdr_id", "filename"], "left_semi")
     bodies = tables.rtp_chunks.select("archive_path", "pos", "body")
-    return ok.select("cdr_id", "filename", "archive_path", "pos").join(bodies, ["archive_path", "pos"], "inner").select(
-        "cdr_id", "filename", F.lit("rtp").alias("kind"), "pos", "body"
-    )
+    placed = in_segments(ok.select("cdr_id", "filename", F.lit("rtp").alias("kind"), "archive_path", "pos"))
+    return placed.join(bodies, ["archive_path", "pos"]).drop("archive_path")
 
 
 def loose_lookup(manifest: DataFrame, tables: CallTables) -> DataFrame:
@@ -114,40 +114,35 @@ class Extraction:
 
     manifest: DataFrame
     captures: DataFrame  # one row per parsed capture (kind 'sip' or 'rtp')
-    packets: DataFrame  # one row per complete record, with data bytes
+    packets: DataFrame  # one row per complete record
     rtp_checks: DataFrame
     rtp_status: DataFrame
     sip_matches: DataFrame | None = None
     loose: DataFrame | None = None
-    stream: DataFrame | None = None
-
-    def unpersist(self) -> None:
-        if self.stream is not None:
-            self.stream.unpersist()
 
 
 def extract(
     manifest: DataFrame,
     tables: CallTables,
+    work_dir: str,
     profile: str = "current",
-    persist: bool = True,
     keep_data: bool | int = True,
+    packet_hashes: bool = True,
+    digests: bool = False,
     kinds: tuple[str, ...] = ("sip", "rtp"),
-    store_path: str | None = None,
 ) -> Extraction:
-    """Read and parse every capture the manifest needs.
+    """Read and parse every capture the manifest needs, once, into tables below ``work_dir``.
 
     ``manifest`` is the output of ``build_manifest``.  For the current
     profile SIP comes from the SIP archive members; for the legacy profile
     from loose SIP files.  RTP is read only for media calls whose every
-    position checks out.  ``keep_data=False`` keeps packet facts and hashes
-    but drops packet bytes, for jobs that do not write captures; ``kinds``
-    limits the captures read to those a job needs.  With ``store_path`` the
-    parsed stream is written there once and read back, so jobs that use
-    both the capture and the packet rows parse each capture only once.
+    position checks out.  ``kinds`` limits the captures read to those a job
+    needs; for the other options see ``parse_captures``.
     """
     m = with_archive_paths(manifest, tables)
     checks = rtp_position_checks(m, tables)
+    if "rtp" in kinds:  # needed more than once
+        checks = store(checks, os.path.join(work_dir, "rtp_checks"))
     status = rtp_call_status(checks)
     pieces = []
     if "rtp" in kinds:
@@ -155,25 +150,21 @@ def extract(
     matches = loose = None
     if profile == "current":
         matches = sip_matches(m, tables)
+        if "sip" in kinds:
+            matches = store(matches, os.path.join(work_dir, "sip_matches"))
         sip = sip_pieces(matches, tables)
     else:
         loose = loose_lookup(m, tables)
         sip = loose.where(F.col("state").isin("present", "empty")).select(
             "cdr_id", "filename", F.lit("sip").alias("kind"), F.lit(0).cast("long").alias("pos"),
-            F.col("content").alias("body"),
+            F.lit(0).cast("long").alias("segment"), F.lit(1).cast("long").alias("parts"), F.col("content").alias("body"),
         )
         loose = loose.drop("content")
     if "sip" in kinds:
         pieces.append(sip)
     union = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
-    stream = parse_captures(union, keep_data)
-    if store_path is not None:
-        stream.write.mode("overwrite").parquet(store_path)
-        stream = stream.sparkSession.read.parquet(store_path)
-    elif persist:
-        stream = stream.persist(StorageLevel.MEMORY_AND_DISK)
-    captures, packets = split_stream(stream)
-    return Extraction(m, captures, packets, checks, status, matches, loose, stream)
+    parsed = parse_captures(union, os.path.join(work_dir, "parsed"), keep_data, packet_hashes, digests)
+    return Extraction(m, parsed.captures, parsed.packets, checks, status, matches, loose)
 
 
 def sip_capture_summary(ex: Extraction) -> DataFrame:

@@ -14,11 +14,11 @@ long trunk call can hold a large share of all packets.
 * The running maximum is taken per block of ``SEQ_BLOCK`` consecutive
   packets of a capture; the maxima of earlier blocks come from a small
   per-block summary.
-* The merged ordinal is the packet's rank in ``(merge_key, source_rank,
-  seq)`` order.  Packets are grouped by the second of their merge key; the
-  rank is the number of the call's packets in earlier seconds plus the rank
-  inside its own second.  A second of one call holds few packets, however
-  long the call is.
+* The merged order is cut wherever a block of either input starts. Each part
+  then holds packets of one block of each input at most, however the times
+  are spread; a single packet with a time far ahead gives all later ones the
+  same running maximum. A packet's ordinal is the number of packets in earlier
+  parts plus its rank in its own part.
 """
 
 from __future__ import annotations
@@ -27,42 +27,57 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 CALL = ["cdr_id", "filename"]
 
-# Packets per block of the running-maximum scan.
+# Consecutive packets of a capture that are worked on together.
 SEQ_BLOCK = 65536
-# Width of the time groups used for merged ranks, in nanoseconds.
-RANK_BUCKET_NS = 1_000_000_000
-
-
-def with_merge_key(packets: DataFrame) -> DataFrame:
-    """Add ``merge_key`` (running max of ts_ns per input in seq order) and ``source_rank`` (SIP 0, RTP 1)."""
-    cap = [*CALL, "kind"]
-    p = packets.withColumn("_blk", F.floor(F.col("seq") / SEQ_BLOCK))
-    inner = Window.partitionBy(*cap, "_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    p = p.withColumn("_local_max", F.max("ts_ns").over(inner))
-    blocks = p.groupBy(*cap, "_blk").agg(F.max("ts_ns").alias("_blk_max"))
-    before = Window.partitionBy(*cap).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_prior_max", F.max("_blk_max").over(before)).drop("_blk_max")
-    p = p.join(blocks, [*cap, "_blk"], "left")
-    key = F.when(F.col("_prior_max").isNull(), F.col("_local_max")).otherwise(F.greatest("_local_max", "_prior_max"))
-    return (
-        p.withColumn("merge_key", key)
-        .withColumn("source_rank", F.when(F.col("kind") == "sip", 0).otherwise(1))
-        .drop("_blk", "_local_max", "_prior_max")
+
+
+def _block_starts(packets: DataFrame) -> DataFrame:
+    """One row per block: the greatest time before it, its place among the starts of all blocks of the call, and the starts within it.
+
+    ``_start`` is 1 for the first block in merged order, of whichever input.
+    ``_within`` has the first running maxima of the other input's blocks that
+    start before this input's next one.
+    """
+    capture = [*CALL, "source_rank"]
+    blocks = packets.groupBy(*capture, "_blk").agg(F.max("ts_ns").alias("_max"), F.min_by("ts_ns", "seq").alias("_first"))
+    earlier = Window.partitionBy(*capture).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.max("_max").over(earlier))
+    blocks = blocks.withColumn("_first", F.greatest("_first", "_before"))
+    order = Window.partitionBy(*CALL).orderBy("_first", "source_rank", "_blk")
+    blocks = blocks.withColumn("_start", F.row_number().over(order))
+    # The block of the other input that is under way where this one starts.
+    under_way = [F.last(F.when(F.col("source_rank") == rank, F.col("_blk")), ignorenulls=True).over(order) for rank in (1, 0)]
+    within = blocks.select(
+        *CALL, (1 - F.col("source_rank")).alias("source_rank"), F.when(F.col("source_rank") == 0, under_way[0]).otherwise(under_way[1]).alias("_blk"), "_first"
     )
+    within = within.where("_blk IS NOT NULL").groupBy(*capture, "_blk").agg(F.collect_list("_first").alias("_within"))
+    return blocks.join(within, [*capture, "_blk"], "left").select(*capture, "_blk", "_before", "_start", "_within")
+
+
+def in_parts(packets: DataFrame) -> DataFrame:
+    """Adds ``source_rank`` (SIP 0, RTP 1), ``merge_key`` (the running maximum) and ``_part``, the part of the merged order."""
+    capture = [*CALL, "source_rank"]
+    p = packets.withColumns({"source_rank": F.when(F.col("kind") == "sip", 0).otherwise(1), "_blk": F.floor(F.col("seq") / SEQ_BLOCK)})
+    blocks = _block_starts(p)
+    inner = Window.partitionBy(*capture, "_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    p = p.withColumn("merge_key", F.max("ts_ns").over(inner)).join(blocks, [*capture, "_blk"])
+    p = p.withColumn("merge_key", F.greatest("merge_key", "_before"))
+    # On equal times SIP goes first, so a SIP packet comes before an RTP block that starts with its time.
+    reached = F.size(F.filter("_within", lambda first: first < F.col("merge_key") + F.col("source_rank")))
+    passed = F.when(F.col("_within").isNull(), 0).otherwise(reached)
+    return p.withColumn("_part", F.col("_start") + passed).drop("_blk", "_before", "_start", "_within")
 
 
 def merge_order(packets: DataFrame) -> DataFrame:
     """Packets in merged order, with ``ordinal`` from 1 per call."""
-    keyed = with_merge_key(packets).withColumn("_sec", F.floor(F.col("merge_key") / RANK_BUCKET_NS))
-    inner = Window.partitionBy(*CALL, "_sec").orderBy("merge_key", "source_rank", "seq")
-    keyed = keyed.withColumn("_local_rank", F.row_number().over(inner))
-    secs = keyed.groupBy(*CALL, "_sec").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*CALL).orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)
-    secs = secs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    ranked = keyed.join(secs, [*CALL, "_sec"], "inner")
-    return ranked.withColumn("ordinal", (F.col("_offset") + F.col("_local_rank")).cast("long")).drop(
-        "_sec", "_local_rank", "_offset"
-    )
+    keyed = in_parts(packets)
+    inner = Window.partitionBy(*CALL, "_part").orderBy("merge_key", "source_rank", "seq")
+    keyed = keyed.withColumn("_rank", F.row_number().over(inner))
+    parts = keyed.groupBy(*CALL, "_part").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*CALL).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    ranked = keyed.join(parts, [*CALL, "_part"])
+    return ranked.withColumn("ordinal", F.col("_offset") + F.col("_rank")).drop("_part", "_rank", "_offset")
 
 
 def drop_copies_of_sip(packets: DataFrame) -> DataFrame:

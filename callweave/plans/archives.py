@@ -11,10 +11,9 @@ from callweave.functions.columns import unsafe_name_reason
 from callweave.operators.catalog import archive_catalog
 from callweave.operators.merge import merge_order
 from callweave.operators.sinks import write_merged_captures, write_passthrough
-from callweave.operators.streams import parse_captures, split_stream
-from callweave.plans.rebuild import store
+from callweave.operators.streams import in_segments, parse_captures
 from callweave.sources.archives import archive_members
-from callweave.sources.tables import load_tables
+from callweave.sources.tables import load_tables, store
 
 CALL = ["cdr_id", "filename"]
 
@@ -55,10 +54,11 @@ def archive_capture_recovery(spark: SparkSession, folder: str) -> DataFrame:
     # Captures get a number in place of the call id that they lack.
     pieces = members.where("reason IS NULL").withColumn("cdr_id", F.xxhash64("id_sensor", "minute", "filename"))
     names = store(pieces.select(*CALL, "id_sensor", "minute").distinct(), at("names"))
-    pieces = pieces.select(*CALL, "kind", "pos", "body")
+    pieces = in_segments(pieces.select(*CALL, "kind", "pos", "body"))
 
-    captures, packets = split_stream(store(parse_captures(pieces, True), at("stream")))
-    sides = captures.where("size_bytes > 0").groupBy(*CALL).agg(
+    parsed = parse_captures(pieces, at("parsed"), packet_hashes=False)
+    packets = parsed.packets
+    sides = parsed.captures.where("size_bytes > 0").groupBy(*CALL).agg(
         *[F.max(F.when(F.col("kind") == k, F.col(c))).alias(f"{k}_{c}") for k in ("sip", "rtp") for c in ("valid", "records")]
     )
     status = (

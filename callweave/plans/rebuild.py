@@ -34,19 +34,13 @@ from callweave.operators.extract import Extraction, extract, sip_pieces
 from callweave.operators.manifest import build_manifest
 from callweave.operators.merge import drop_copies_of_sip, merge_order
 from callweave.operators.sinks import write_merged_captures, write_passthrough
-from callweave.sources.tables import CallTables
+from callweave.sources.tables import CallTables, store
 
 # Statuses whose rows publish a file, per profile.
 PUBLISHED = {"current": ("merged", "sip_only"), "legacy": ("merged", "sip_fallback")}
 OUTCOME_COLUMNS = ["cdr_id", "filename", "status", "packets", "output_path"]
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Write a table to the run folder and read it back, cutting the lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 @dataclass
 class OutcomePlan:
     """Outcomes decided before any file is written."""
@@ -142,6 +136,8 @@ def plan_outcomes(
     on_missing: str = "raise",
     only_ids: DataFrame | None = None,
     keep_data: bool = True,
+    packet_hashes: bool = False,
+    digests: bool = False,
 ) -> OutcomePlan:
     """Manifest, archive check, extraction and classification of one run.
 
@@ -149,8 +145,8 @@ def plan_outcomes(
     ``'status'`` gives the calls of those sensor minutes the status
     ``archive_missing``, so they publish nothing.
     ``only_ids`` (a DataFrame with ``cdr_id``) restricts the run to those calls.
-    ``keep_data=False`` is for reports: packet bytes are dropped and the
-    parsed stream is stored in the run folder instead of cached.
+    Reports need no packet bytes (``keep_data=False``); ``packet_hashes`` and
+    ``digests`` are those of ``parse_captures``.
     """
     if on_missing not in ("raise", "status"):
         raise ValueError(f"unknown on_missing {on_missing!r}")
@@ -174,10 +170,9 @@ def plan_outcomes(
                 raise FileNotFoundError(f"archives missing from the spool listing: {listed}")
             missing = None
 
-    if keep_data:
-        ex = extract(manifest, tables, profile)
-    else:
-        ex = extract(manifest, tables, profile, keep_data=False, store_path=os.path.join(run_dir, "stream"))
+    # Dropping RTP copies of SIP packets compares their hashes.
+    packet_hashes |= profile == "legacy"
+    ex = extract(manifest, tables, os.path.join(run_dir, "extract"), profile, keep_data, packet_hashes, digests)
     decided = classify(ex, profile)
     if missing is not None:
         # All names of a call share its sensor minute, so a blocked call has
@@ -234,7 +229,6 @@ def rebuild(
             loose, "file_name", "inner"
         )
     sip_writes = store(write_passthrough(pieces, out_dir), os.path.join(run_dir, "writes_sip"))
-    ex.unpersist()
 
     writes = merged_writes.unionByName(sip_writes).select(
         "cdr_id", "filename", F.col("output_path").alias("written_path"), F.col("packets").alias("written_packets"),

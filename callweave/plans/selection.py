@@ -104,20 +104,20 @@ def stored_manifest(spark: SparkSession, folder: str, window: RunWindow, profile
     return spark.read.parquet(path)
 
 
-def extraction_facts(spark, folder, window, profile="current", kinds=("sip", "rtp"), keep_data=False):
+def extraction_facts(spark, folder, window, profile="current", kinds=("sip", "rtp"), keep_data=False, packet_hashes=False, digests=False):
     """Capture and packet facts of the window's calls, parsed once into a run folder.
 
-    ``keep_data`` says how much of the packet bytes to keep, as in ``parse_captures``.
+    ``keep_data``, ``packet_hashes`` and ``digests`` are those of ``parse_captures``.
     """
     run_dir = fresh_run_dir(spark, "extract")
     t = load_tables(spark, folder).within(window)
     m = stored_manifest(spark, folder, window, profile, run_dir)
-    return extract(m, t, profile, keep_data=keep_data, kinds=kinds, store_path=os.path.join(run_dir, "stream"))
+    return extract(m, t, run_dir, profile, keep_data, packet_hashes or profile == "legacy", digests, kinds)
 
 
 def sip_capture_extract(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each manifest row's SIP capture: member count, size and SHA-256 of the reassembled bytes."""
-    return sip_capture_summary(extraction_facts(spark, folder, window, kinds=("sip",)))
+    return sip_capture_summary(extraction_facts(spark, folder, window, kinds=("sip",), digests=True))
 
 
 def rtp_position_check(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -128,7 +128,7 @@ def rtp_position_check(spark: SparkSession, folder: str, window: RunWindow = DEF
 
 def rtp_capture_extract(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each media call's RTP capture read at its positions: status, members, size and SHA-256."""
-    return rtp_capture_summary(extraction_facts(spark, folder, window, kinds=("rtp",)))
+    return rtp_capture_summary(extraction_facts(spark, folder, window, kinds=("rtp",), digests=True))
 
 
 def loose_sip_lookup(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -139,7 +139,7 @@ def loose_sip_lookup(spark: SparkSession, folder: str, window: RunWindow = DEFAU
 
 def capture_packets(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """One row per complete record of each extracted SIP and RTP capture."""
-    return extraction_facts(spark, folder, window).packets.select(*PACKET_OUTPUT)
+    return extraction_facts(spark, folder, window, packet_hashes=True).packets.select(*PACKET_OUTPUT)
 
 
 def capture_header_audit(spark: SparkSession, folder: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -30,10 +30,12 @@ class SpanOutcomes:
     outcomes: DataFrame  # one row per manifest row of the span, archive_missing included
 
 
-def span_outcomes(spark: SparkSession, folder: str, window: RunWindow = SPAN_WINDOW) -> SpanOutcomes:
+def span_outcomes(
+    spark: SparkSession, folder: str, window: RunWindow = SPAN_WINDOW, packet_hashes: bool = False, digests: bool = False
+) -> SpanOutcomes:
     """Outcomes of every manifest row of the span, decided as the backfill decides them."""
     t = load_tables(spark, folder)
-    plan = plan_outcomes(t, window, fresh_run_dir(spark, "span"), "current", "status", keep_data=False)
+    plan = plan_outcomes(t, window, fresh_run_dir(spark, "span"), "current", "status", None, False, packet_hashes, digests)
     d = plan.decisions
     packets = (
         F.when(F.col("status") == "merged", F.coalesce("sip_records", F.lit(0)) + F.coalesce("rtp_records", F.lit(0)))
@@ -165,7 +167,7 @@ def archive_day_partition_write(
     Only the partitions written are replaced (dynamic partition overwrite),
     so a rerun of the same span gives the same table and other spans stay.
     """
-    s = span_outcomes(spark, folder, window)
+    s = span_outcomes(spark, folder, window, packet_hashes=True)
     calls = s.plan.extraction.manifest.select("cdr_id", "filename", "id_sensor", "minute")
     rows = s.plan.extraction.packets.select(*PACKET_OUTPUT).join(calls, ["cdr_id", "filename"], "inner")
     rows = rows.withColumn("minute_key", F.date_format("minute", "yyyyMMddHHmm"))
@@ -193,7 +195,7 @@ def sip_only_calls_report(spark: SparkSession, folder: str, window: RunWindow =
 
 def captures_identical_bytes(spark: SparkSession, folder: str, window: RunWindow = SPAN_WINDOW) -> DataFrame:
     """Non-empty SIP and clean RTP captures whose bytes are identical across distinct calls."""
-    ex = span_outcomes(spark, folder, window).plan.extraction
+    ex = span_outcomes(spark, folder, window, digests=True).plan.extraction
     sip = sip_capture_summary(ex).where(F.col("size_bytes") > 0).select(F.lit("sip").alias("kind"), "sha256", "cdr_id")
     rtp = rtp_capture_summary(ex).where(F.col("status") == "ok").select(F.lit("rtp").alias("kind"), "sha256", "cdr_id")
     caps = sip.unionByName(rtp).distinct()

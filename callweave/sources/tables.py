@@ -116,6 +116,12 @@ def load_tables(spark: SparkSession, folder: str) -> CallTables:
     return CallTables(spark, folder)
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to ``path``, a folder of the caller's own run, and read it back, cutting the lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet.
 

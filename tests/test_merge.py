@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from callweave.operators import merge
 from callweave.operators.merge import drop_copies_of_sip, merge_order
 
 
@@ -60,27 +63,27 @@ def test_drop_copies_keeps_repeats_within_one_input(spark):
     assert sorted(r.seq for r in kept) == [2, 3]
 
 
-def test_merge_order_across_blocks_and_rank_groups(spark, monkeypatch):
-    """Tiny blocks and time groups, so every call crosses many of both."""
-    from callweave.operators import merge
-
-    monkeypatch.setattr(merge, "SEQ_BLOCK", 3)
-    monkeypatch.setattr(merge, "RANK_BUCKET_NS", 2)
+@pytest.mark.parametrize("times", ["small", "one far ahead", "all equal", "apart", "rtp only"])
+def test_merge_order_across_blocks(spark, monkeypatch, times):
+    """Tiny blocks, so every call crosses many; no part may hold more than two of them."""
+    monkeypatch.setattr(merge, "SEQ_BLOCK", 4)
     rnd = random.Random(11)
-    calls = {}
-    for cdr_id in range(1, 31):
-        n_sip, n_rtp = rnd.randint(0, 15), rnd.randint(0, 40)
-        # Times repeat, step back and stay small, so blocks and time groups are many and uneven.
-        calls[cdr_id] = (
-            [rnd.randint(0, 12) for _ in range(n_sip)],
-            [rnd.randint(0, 12) for _ in range(n_rtp)],
-        )
-    got = merge_order(packets_frame(spark, calls)).select("cdr_id", "ordinal", "kind", "seq").collect()
+
+    def made_up(n, late):
+        if times == "all equal":
+            return [5] * n
+        # Times repeat and step back.
+        found = [rnd.randint(0, 12) + (100 if late and times == "apart" else 0) for _ in range(n)]
+        if times == "one far ahead" and n:
+            found[rnd.randrange(min(n, 6))] = 1000
+        return found
+
+    calls = {k: (made_up(0 if times == "rtp only" else rnd.randint(0, 25), False), made_up(rnd.randint(0, 60), True)) for k in range(1, 31)}
+    packets = packets_frame(spark, calls)
     by_call = {}
-    for r in got:
+    for r in merge.merge_order(packets).select("cdr_id", "ordinal", "kind", "seq").collect():
         by_call.setdefault(r.cdr_id, []).append((r.ordinal, r.kind, r.seq))
     for cdr_id, (sip, rtp) in calls.items():
         expected = two_way_merge(sip, rtp)
-        rows = sorted(by_call.get(cdr_id, []))
-        assert [o for o, _, _ in rows] == list(range(1, len(expected) + 1))
-        assert [(k, s) for _, k, s in rows] == expected
+        assert sorted(by_call.get(cdr_id, [])) == [(n, k, s) for n, (k, s) in enumerate(expected, 1)]
+    assert merge.in_parts(packets).groupBy("cdr_id", "_part").count().agg({"count": "max"}).first()[0] <= 8
