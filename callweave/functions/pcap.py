@@ -1,19 +1,14 @@
-"""Byte-level helpers for packet captures, used inside Spark tasks.
-
-* ``CaptureParser`` reads a classic capture incrementally: pieces of the file
-  are fed in order, complete records come out, and only the unfinished tail
-  of the last record is kept between pieces.  Memory stays bounded however
-  long the capture is.
-* ``PcapngWriter`` and ``ClassicWriter`` stream packets to a file object.
-* ``read_pcapng_packets`` and ``read_classic_packets`` read a file back for
-  verification.
+"""Layouts of the capture files that are read and written.
+
+Both writers turn whole columns of packets into the bytes of their records, so
+any stretch of a capture can be written on its own and the stretches joined.
 """
 
 from __future__ import annotations
 
-import hashlib
 import struct
-from dataclasses import dataclass
+
+import numpy as np
 
 # First four bytes of a classic capture file and what they mean:
 # little-endian microsecond, little-endian nanosecond,
@@ -27,196 +22,45 @@ CLASSIC_MAGICS = {
 
 FILE_HEADER_LEN = 24
 RECORD_HEADER_LEN = 16
+RAW_IP = 101  # link type of packets that start with their IP header
+
+
+def classic_header(link_type: int) -> bytes:
+    """File header of a little-endian classic capture with nanosecond times."""
+    return bytes.fromhex("4d3cb2a1") + struct.pack("<HHiIII", 2, 4, 0, 0, 262144, link_type)
+
+
+def pcapng_header(link_types: list[int]) -> bytes:
+    """Section header and one interface with nanosecond times per link type."""
+    section = struct.pack("<IIIHHqI", 0x0A0D0D0A, 28, 0x1A2B3C4D, 1, 0, -1, 28)
+    options = struct.pack("<HHB3xHH", 9, 1, 9, 0, 0)
+    return section + b"".join(struct.pack("<IIHHI", 1, 32, link, 0, 0) + options + struct.pack("<I", 32) for link in link_types)
+
+
+def _records(heads: np.ndarray, sizes: np.ndarray, data: np.ndarray, padding: np.ndarray, tails: np.ndarray) -> bytes:
+    """Records of a head, the packet's bytes, zeros and a tail; heads and tails are rows of 32-bit numbers."""
+    heads, tails = (np.ascontiguousarray(part.astype("<u4")).view(np.uint8).reshape(len(sizes), -1) for part in (heads, tails))
+    lengths = heads.shape[1] + sizes + padding + tails.shape[1]
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    out = np.zeros(int(lengths.sum()), dtype=np.uint8)
+    out[starts[:, None] + np.arange(heads.shape[1])] = heads
+    out[(ends - tails.shape[1])[:, None] + np.arange(tails.shape[1])] = tails
+    # +1 where packet bytes start and -1 behind them; their running sum marks the bytes between.
+    marks = np.zeros(len(out) + 1, dtype=np.int8)
+    np.add.at(marks, starts + heads.shape[1], 1)
+    np.add.at(marks, starts + heads.shape[1] + sizes, -1)
+    out[np.cumsum(marks[:-1], dtype=np.int8) > 0] = data
+    return out.tobytes()
+
+
+def classic_records(ts_ns: np.ndarray, orig_len: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> bytes:
+    heads = np.column_stack([ts_ns // 1_000_000_000, ts_ns % 1_000_000_000, sizes, orig_len])
+    return _records(heads, sizes, data, np.zeros_like(sizes), np.zeros((len(sizes), 0)))
 
 
-@dataclass
-class Packet:
-    seq: int
-    ts_ns: int
-    incl_len: int
-    orig_len: int
-    data: bytes
-
-
-class CaptureParser:
-    """Incremental reader of one classic capture."""
-
-    def __init__(self) -> None:
-        self._buf = bytearray()
-        self._head = bytearray()
-        self.size = 0
-        self.known = None  # None until four bytes are seen
-        self.fmt = "<"
-        self.byte_order: str | None = None
-        self.precision: str | None = None
-        self.link_type: int | None = None
-        self.records = 0
-        self._header_done = False
-
-    def feed(self, piece: bytes) -> list[Packet]:
-        self.size += len(piece)
-        if self.known is False:
-            return []
-        if not self._header_done:
-            need = FILE_HEADER_LEN - len(self._head)
-            self._head += piece[:need]
-            piece = piece[need:]
-            if self.known is None and len(self._head) >= 4:
-                magic = bytes(self._head[:4])
-                if magic in CLASSIC_MAGICS:
-                    self.known = True
-                    self.fmt, self.byte_order, self.precision = CLASSIC_MAGICS[magic]
-                else:
-                    self.known = False
-                    return []
-            if len(self._head) < FILE_HEADER_LEN:
-                return []
-            self._header_done = True
-            self.link_type = struct.unpack_from(self.fmt + "I", self._head, 20)[0]
-        if not piece:
-            return []
-        buf = self._buf
-        buf += piece
-        out: list[Packet] = []
-        off = 0
-        n = len(buf)
-        rec = struct.Struct(self.fmt + "IIII")
-        scale = 1000 if self.precision == "us" else 1
-        while n - off >= RECORD_HEADER_LEN:
-            sec, frac, incl, orig = rec.unpack_from(buf, off)
-            end = off + RECORD_HEADER_LEN + incl
-            if end > n:
-                break
-            self.records += 1
-            out.append(Packet(self.records, sec * 1_000_000_000 + frac * scale, incl, orig, bytes(buf[off + 16 : end])))
-            off = end
-        if off:
-            del buf[:off]
-        return out
-
-    @property
-    def leftover_bytes(self) -> int:
-        if self._header_done:
-            return len(self._buf)
-        return max(self.size - FILE_HEADER_LEN, 0)
-
-    @property
-    def valid(self) -> bool:
-        return bool(self.known) and self.size >= FILE_HEADER_LEN and self.leftover_bytes == 0
-
-
-def _pad4(n: int) -> int:
-    return (4 - n % 4) % 4
-
-
-class PcapngWriter:
-    """Streams packets into a pcapng file with nanosecond time stamps.
-
-    One interface block is written per distinct link type, on first use.
-    """
-
-    def __init__(self, fh) -> None:
-        self.fh = fh
-        self.ifaces: dict[int, int] = {}
-        self.packets = 0
-        self.digest = hashlib.sha256()
-        shb = struct.pack("<IIIHHq", 0x0A0D0D0A, 28, 0x1A2B3C4D, 1, 0, -1) + struct.pack("<I", 28)
-        fh.write(shb)
-
-    def _iface(self, link_type: int) -> int:
-        if link_type not in self.ifaces:
-            opts = struct.pack("<HHB3x", 9, 1, 9) + struct.pack("<HH", 0, 0)
-            body = struct.pack("<HHI", link_type & 0xFFFF, 0, 0) + opts
-            total = 12 + len(body)
-            self.fh.write(struct.pack("<II", 1, total) + body + struct.pack("<I", total))
-            self.ifaces[link_type] = len(self.ifaces)
-        return self.ifaces[link_type]
-
-    def write(self, link_type: int, ts_ns: int, orig_len: int, data: bytes) -> None:
-        iface = self._iface(link_type)
-        pad = _pad4(len(data))
-        total = 32 + len(data) + pad
-        head = struct.pack(
-            "<IIIIIII", 6, total, iface, (ts_ns >> 32) & 0xFFFFFFFF, ts_ns & 0xFFFFFFFF, len(data), orig_len
-        )
-        self.fh.write(head + data + b"\x00" * pad + struct.pack("<I", total))
-        self.packets += 1
-        self.digest.update(packet_fingerprint(ts_ns, orig_len, data))
-
-
-class ClassicWriter:
-    """Streams packets into a little-endian, nanosecond classic capture."""
-
-    def __init__(self, fh, link_type: int) -> None:
-        self.fh = fh
-        self.packets = 0
-        self.digest = hashlib.sha256()
-        fh.write(bytes.fromhex("4d3cb2a1") + struct.pack("<HHiIII", 2, 4, 0, 0, 262144, link_type))
-
-    def write(self, link_type: int, ts_ns: int, orig_len: int, data: bytes) -> None:
-        sec, nsec = divmod(ts_ns, 1_000_000_000)
-        self.fh.write(struct.pack("<IIII", sec & 0xFFFFFFFF, nsec, len(data), orig_len) + data)
-        self.packets += 1
-        self.digest.update(packet_fingerprint(ts_ns, orig_len, data))
-
-
-def packet_fingerprint(ts_ns: int, orig_len: int, data: bytes) -> bytes:
-    return struct.pack("<QQQ", ts_ns & 0xFFFFFFFFFFFFFFFF, orig_len, len(data)) + data
-
-
-def read_pcapng_packets(fh):
-    """(count, sha256 of fingerprints) of the enhanced packet blocks of a pcapng file.
-
-    Reads block by block from a binary file object, so memory stays at one block.
-    """
-    count = 0
-    digest = hashlib.sha256()
-    ifaces = 0
-    while True:
-        head = fh.read(8)
-        if not head:
-            break
-        if len(head) < 8:
-            raise ValueError("truncated pcapng block header")
-        btype, total = struct.unpack("<II", head)
-        if total < 12:
-            raise ValueError("bad pcapng block length")
-        rest = fh.read(total - 8)
-        if len(rest) < total - 8:
-            raise ValueError("truncated pcapng block")
-        if btype == 1:
-            ifaces += 1
-        elif btype == 6:
-            iface, hi, lo, cap, orig = struct.unpack_from("<IIIII", rest, 0)
-            if iface >= ifaces:
-                raise ValueError("packet before its interface block")
-            data = rest[20 : 20 + cap]
-            digest.update(packet_fingerprint((hi << 32) | lo, orig, data))
-            count += 1
-    return count, digest.hexdigest()
-
-
-def read_classic_packets(fh, piece_size: int = 1 << 20):
-    """(count, sha256 of fingerprints) of a classic capture read piece by piece."""
-    p = CaptureParser()
-    digest = hashlib.sha256()
-    count = 0
-    while True:
-        piece = fh.read(piece_size)
-        if not piece:
-            break
-        for pk in p.feed(piece):
-            digest.update(packet_fingerprint(pk.ts_ns, pk.orig_len, pk.data))
-            count += 1
-    if not p.valid:
-        raise ValueError("capture read back is not a complete classic capture")
-    return count, digest.hexdigest()
-
-
-def sha256_of_file(fh, piece_size: int = 1 << 20) -> str:
-    digest = hashlib.sha256()
-    while True:
-        piece = fh.read(piece_size)
-        if not piece:
-            return digest.hexdigest()
-        digest.update(piece)
+def pcapng_records(interface: np.ndarray, ts_ns: np.ndarray, orig_len: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> bytes:
+    padding = -sizes % 4
+    length = 32 + sizes + padding
+    heads = np.column_stack([np.full_like(sizes, 6), length, interface, ts_ns >> 32, ts_ns & 0xFFFFFFFF, sizes, orig_len])
+    return _records(heads, sizes, data, padding, length[:, None])

@@ -1,259 +1,283 @@
 """Capture sinks: one file per published call, named by call id.
 
-Both writers run inside tasks over partitions sorted by call, so each call's
-bytes are streamed to its file without being gathered into one value.  Tasks
-can be retried and plans re-run, so every file is first written under a
-name unique to the task attempt, read back and verified, and only then
-published by an atomic rename that replaces any earlier file.  A failed
-write removes its own temporary file and publishes nothing.
+A file is written in two steps. First, tasks write its parts: stretches of
+consecutive packets or members, each into a file of its own in a staging
+folder, read back and compared. A long call has many parts, so no task handles
+all of it. The results are stored. Then a commit step publishes each call: a
+single part is renamed, several are joined in order and the whole is renamed.
+Where a store has no rename, the file is written under its final name, which
+such stores show only once it is complete. A failed write publishes nothing,
+and the staging folder goes when the run ends.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from callweave.config import ship_package
-from callweave.functions.pcap import (
-    ClassicWriter,
-    PcapngWriter,
-    read_classic_packets,
-    read_pcapng_packets,
-    sha256_of_file,
-)
-
-WRITE_SCHEMA = StructType(
-    [
-        StructField("cdr_id", LongType(), False),
-        StructField("filename", StringType(), False),
-        StructField("output_path", StringType(), True),
-        StructField("packets", LongType(), True),
-        StructField("size_bytes", LongType(), True),
-        StructField("sha256", StringType(), True),
-        StructField("read_back_ok", BooleanType(), True),
-        StructField("write_s", DoubleType(), True),
-        StructField("write_started_at", DoubleType(), True),
-        StructField("write_ended_at", DoubleType(), True),
-        StructField("error", StringType(), True),
-    ]
-)
-_ARROW = pa.schema(
-    [
-        ("cdr_id", pa.int64()), ("filename", pa.string()), ("output_path", pa.string()), ("packets", pa.int64()),
-        ("size_bytes", pa.int64()), ("sha256", pa.string()), ("read_back_ok", pa.bool_()), ("write_s", pa.float64()),
-        ("write_started_at", pa.float64()), ("write_ended_at", pa.float64()), ("error", pa.string()),
-    ]
-)
-
-
-# Link type of captures that hold bare IP packets.
-RAW_IP = 101
-
-
-def _attempt_tag() -> str:
-    from pyspark import TaskContext
-
-    tc = TaskContext.get()
-    if tc is None:
-        return uuid.uuid4().hex
-    return f"{tc.stageId()}-{tc.partitionId()}-{tc.attemptNumber()}-{uuid.uuid4().hex[:8]}"
-
-
-def _rows():
-    return {name: [] for name in _ARROW.names}
-
-
-def _emit(rows, **values):
-    for k in rows:
-        rows[k].append(values.get(k))
-
-
-def _tidy(writer):
-    """``writer`` for a task; the temporary file of an unfinished write goes when the task ends or fails."""
-
-    def run(batches):
-        state: dict = {}
+from callweave.functions.pcap import RAW_IP, classic_header, classic_records, pcapng_header, pcapng_records
+from callweave.sources.tables import store
+
+CALL = ["cdr_id", "filename"]
+# Packets that one task writes in a row.
+PART_PACKETS = 65_536
+COPY_BYTES = 8 << 20
+
+_FACTS = {
+    "packets": (LongType, pa.int64()), "size_bytes": (LongType, pa.int64()), "sha256": (StringType, pa.string()),
+    "read_back_ok": (BooleanType, pa.bool_()), "write_s": (DoubleType, pa.float64()),
+    "write_started_at": (DoubleType, pa.float64()), "write_ended_at": (DoubleType, pa.float64()), "error": (StringType, pa.string()),
+}
+_CALL = {"cdr_id": (LongType, pa.int64()), "filename": (StringType, pa.string())}
+_PART = _CALL | {"part": (LongType, pa.int64()), "path": (StringType, pa.string())} | {k: v for k, v in _FACTS.items() if k != "error"}
+_WRITE = _CALL | {"output_path": (StringType, pa.string())} | _FACTS
+PART_SCHEMA, WRITE_SCHEMA = (StructType([StructField(n, t()) for n, (t, _) in fields.items()]) for fields in (_PART, _WRITE))
+
+
+def _batch(rows: list[dict], fields: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, schema=pa.schema([(n, t) for n, (_, t) in fields.items()]))
+
+
+@dataclass(frozen=True)
+class CaptureFolder:
+    """A folder for capture files: a path that every task can write, or a URI that Arrow's file systems know."""
+
+    uri: str
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """The file system and the path on it; raises ``ValueError`` if there is no way to write there."""
         try:
-            yield from writer(batches, state)
-        finally:
-            if "fh" in state:
-                state["fh"].close()
-                if os.path.exists(state["tmp"]):
-                    os.remove(state["tmp"])
+            if "://" in self.uri:
+                return fs.FileSystem.from_uri(self.uri)
+            return fs.LocalFileSystem(), self.uri.removeprefix("file:")
+        except (pa.ArrowException, OSError, NotImplementedError) as exc:
+            raise ValueError(f"capture files cannot be written to {self.uri}: {exc}") from exc
 
-    return run
 
+def renames(files: fs.FileSystem) -> bool:
+    """Whether the store can rename a file in one step; object stores cannot, but show a file only once it is complete."""
+    return files.type_name in ("local", "hdfs") or files.type_name.startswith("py::")
 
-def _merged_writer(out_dir: str, fmt: str):
-    def run(batches, state):
-        rows = _rows()
-        key = None
-
-        def open_call(cdr_id, link_type):
-            os.makedirs(out_dir, exist_ok=True)
-            state["final"] = os.path.join(out_dir, f"{cdr_id}.pcap")
-            state["tmp"] = os.path.join(out_dir, f".{cdr_id}.pcap.{_attempt_tag()}.tmp")
-            state["fh"] = open(state["tmp"], "wb")
-            state["writer"] = PcapngWriter(state["fh"]) if fmt == "pcapng" else ClassicWriter(state["fh"], link_type)
-            state["link_type"], state["mixed"] = link_type, False
-            state["started"] = time.perf_counter()
-            state["started_at"] = time.time()
-
-        def close_call():
-            cdr_id, filename = key
-            w = state["writer"]
-            state["fh"].close()
-            path, err, ok = None, None, False
-            try:
-                reader = read_pcapng_packets if fmt == "pcapng" else read_classic_packets
-                with open(state["tmp"], "rb") as fh:
-                    ok = reader(fh) == (w.packets, w.digest.hexdigest()) and not state["mixed"]
-                if ok:
-                    os.replace(state["tmp"], state["final"])
-                    path = state["final"]
-                else:
-                    os.remove(state["tmp"])
-                    err = "packets of several link types" if state["mixed"] else "read back differs from the packets written"
-            except Exception as exc:  # reported per call; the batch goes on
-                if os.path.exists(state["tmp"]):
-                    os.remove(state["tmp"])
-                err = f"{type(exc).__name__}: {exc}"
-            _emit(
-                rows, cdr_id=cdr_id, filename=filename, output_path=path, packets=w.packets, read_back_ok=ok,
-                write_s=time.perf_counter() - state["started"], write_started_at=state["started_at"],
-                write_ended_at=time.time(), error=err,
-            )
-
-        for batch in batches:
-            cols = batch.to_pydict()
-            for cdr_id, filename, link_type, ts_ns, orig_len, data in zip(
-                cols["cdr_id"], cols["filename"], cols["link_type"], cols["ts_ns"], cols["orig_len"], cols["data"]
-            ):
-                k = (cdr_id, filename)
-                if k != key:
-                    if key is not None:
-                        close_call()
-                    key = k
-                    open_call(cdr_id, link_type)
-                if data is None:
-                    continue
-                state["mixed"] |= fmt != "pcapng" and link_type != state["link_type"]
-                state["writer"].write(link_type, ts_ns, orig_len, data)
-            if len(rows["cdr_id"]) >= 1024:
-                yield pa.RecordBatch.from_pydict(rows, schema=_ARROW)
-                rows = _rows()
-        if key is not None:
-            close_call()
-        if rows["cdr_id"]:
-            yield pa.RecordBatch.from_pydict(rows, schema=_ARROW)
 
-    return run
+def file_sha256(files: fs.FileSystem, path: str) -> str:
+    digest = hashlib.sha256()
+    with files.open_input_stream(path) as source:
+        while piece := source.read(COPY_BYTES):
+            digest.update(piece)
+    return digest.hexdigest()
 
 
-def write_merged_captures(ordered_packets: DataFrame, calls: DataFrame, out_dir: str, fmt: str = "pcapng") -> DataFrame:
-    """Write each call's packets, in merged order, to ``<out>/<cdr_id>.pcap``.
+def _exists(files: fs.FileSystem, path: str) -> bool:
+    return files.get_file_info(path).type == fs.FileType.File
 
-    ``calls`` (cdr_id, filename) names every call to write; one without any
-    packet gets a capture that holds none. The classic format has one link
-    type per file, so packets of several types make the write fail.
 
-    ``ordered_packets``: cdr_id, filename, link_type, ts_ns, orig_len, data,
-    ordinal — one published name per cdr_id.  Packets arrive sorted by the
-    shuffle's sort (which spills to disk when needed) and go straight into
-    the file, so a long call is never held in memory.
+def publish(files: fs.FileSystem, parts: list[dict], final: str, staging: str, rename: bool) -> str:
+    """Make one file of ``parts`` (``path`` and ``sha256``) and return its SHA-256; an earlier file is replaced.
+
+    A repeated call gives the same file.
     """
-    keys = ["cdr_id", "filename"]
-    packets = ordered_packets.select(*keys, "link_type", "ts_ns", "orig_len", "data", "ordinal")
-    # A row without data closes each call, behind its packets.
-    closing = calls.select(*keys, F.lit(RAW_IP).alias("link_type"), F.lit(2**63 - 1).alias("ordinal"))
-    ordered = (
-        packets.unionByName(closing, allowMissingColumns=True)
-        .repartition("cdr_id")
-        .sortWithinPartitions(*keys, "ordinal")
-        .select(*keys, "link_type", "ts_ns", "orig_len", "data")
-    )
-    ship_package(ordered.sparkSession)
-    return ordered.mapInArrow(_tidy(_merged_writer(out_dir, fmt)), WRITE_SCHEMA)
-
-
-def _passthrough_writer(out_dir: str):
-    def run(batches, state):
-        rows = _rows()
-        key = None
-        started = started_at = 0.0
-
-        def open_call(cdr_id):
-            os.makedirs(out_dir, exist_ok=True)
-            state["final"] = os.path.join(out_dir, f"{cdr_id}.pcap")
-            state["tmp"] = os.path.join(out_dir, f".{cdr_id}.pcap.{_attempt_tag()}.tmp")
-            state["fh"] = open(state["tmp"], "wb")
-            state["hash"] = hashlib.sha256()
-            state["size"] = 0
-            state["last_pos"] = None
-
-        def close_call():
-            cdr_id, filename = key
-            state["fh"].close()
-            path, err, ok = None, None, False
-            try:
-                with open(state["tmp"], "rb") as fh:
-                    ok = sha256_of_file(fh) == state["hash"].hexdigest()
-                if ok:
-                    os.replace(state["tmp"], state["final"])
-                    path = state["final"]
-                else:
-                    os.remove(state["tmp"])
-                    err = "read back differs from the bytes written"
-            except Exception as exc:  # reported per call
-                if os.path.exists(state["tmp"]):
-                    os.remove(state["tmp"])
-                err = f"{type(exc).__name__}: {exc}"
-            _emit(
-                rows, cdr_id=cdr_id, filename=filename, output_path=path, size_bytes=state["size"],
-                sha256=state["hash"].hexdigest(), read_back_ok=ok, write_s=time.perf_counter() - started,
-                write_started_at=started_at, write_ended_at=time.time(), error=err,
-            )
-
-        for batch in batches:
-            cols = batch.to_pydict()
-            for cdr_id, filename, pos, body in zip(cols["cdr_id"], cols["filename"], cols["pos"], cols["body"]):
-                k = (cdr_id, filename)
-                if k != key:
-                    if key is not None:
-                        close_call()
-                    key = k
-                    started, started_at = time.perf_counter(), time.time()
-                    open_call(cdr_id)
-                if pos == state["last_pos"]:
-                    continue
-                state["last_pos"] = pos
-                state["fh"].write(body)
-                state["hash"].update(body)
-                state["size"] += len(body)
-            if len(rows["cdr_id"]) >= 1024:
-                yield pa.RecordBatch.from_pydict(rows, schema=_ARROW)
-                rows = _rows()
-        if key is not None:
-            close_call()
-        if rows["cdr_id"]:
-            yield pa.RecordBatch.from_pydict(rows, schema=_ARROW)
+    if rename and len(parts) == 1:
+        if _exists(files, parts[0]["path"]):
+            files.move(parts[0]["path"], final)
+        elif not _exists(files, final) or file_sha256(files, final) != parts[0]["sha256"]:
+            raise OSError("the written part is gone")
+        return parts[0]["sha256"]
+    target = f"{staging}/{uuid.uuid4().hex}" if rename else final
+    whole = hashlib.sha256()
+    with files.open_output_stream(target) as out:
+        for part in parts:
+            with files.open_input_stream(part["path"]) as source:
+                while piece := source.read(COPY_BYTES):
+                    whole.update(piece)
+                    out.write(piece)
+    if file_sha256(files, target) != whole.hexdigest():
+        files.delete_file(target)
+        raise OSError("read back differs from the parts written")
+    if rename:
+        files.move(target, final)
+    return whole.hexdigest()
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Stretches of a sorted batch with equal call and part."""
+    ids, parts = batch.column("cdr_id").to_numpy(), batch.column("part").to_numpy()
+    names = batch.column("filename")
+    change = (ids[1:] != ids[:-1]) | (parts[1:] != parts[:-1])
+    if len(names) > 1:
+        change |= ~np.array(pa.compute.equal(names[1:], names[:-1]).to_pylist(), dtype=bool)
+    bounds = [0, *(np.flatnonzero(change) + 1).tolist(), len(ids)]
+    for start, end in zip(bounds, bounds[1:]):
+        if end > start:
+            yield (int(ids[start]), names[start].as_py(), int(parts[start])), batch.slice(start, end - start)
+
+
+def _write_parts(folder: CaptureFolder, staging: str, encoder: Callable[[], Callable[[pa.RecordBatch], tuple[bytes, int]]]):
+    """Writes each part to a file of its own; ``encoder`` makes a function from rows to bytes and their number of packets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = folder.open()
+        key = out = None
+        rows: list[dict] = []
+
+        def close() -> None:
+            out.close()
+            row["size_bytes"], row["sha256"] = out_size[0], digest.hexdigest()
+            row["read_back_ok"] = file_sha256(files, row["path"]) == row["sha256"]
+            row["write_ended_at"] = time.time()
+            row["write_s"] = time.perf_counter() - started
+            rows.append(row)
+
+        try:
+            for batch in batches:
+                for k, held in _runs(batch):
+                    if k != key:
+                        if key is not None:
+                            close()
+                        key, encode, digest, out_size, started = k, encoder(), hashlib.sha256(), [0], time.perf_counter()
+                        row = dict(zip(_PART, k)) | {"path": f"{root}/{staging}/{uuid.uuid4().hex}", "packets": 0, "write_started_at": time.time()}
+                        out = files.open_output_stream(row["path"])
+                    data, packets = encode(held)
+                    out.write(data)
+                    digest.update(data)
+                    out_size[0] += len(data)
+                    row["packets"] += packets
+                if len(rows) >= 1024:
+                    yield _batch(rows, _PART)
+                    rows.clear()
+            if key is not None:
+                close()
+        finally:
+            if out is not None and not out.closed:
+                out.close()
+        if rows:
+            yield _batch(rows, _PART)
 
     return run
 
 
-def write_passthrough(pieces: DataFrame, out_dir: str) -> DataFrame:
-    """Publish capture bytes unchanged: the pieces of each call concatenated in ``pos`` order.
+def _commit(folder: CaptureFolder, staging: str):
+    """Publishes each call from its parts, sorted by call and part."""
 
-    ``pieces``: cdr_id, filename, pos, body — one published name per cdr_id.
-    """
-    keys = ["cdr_id", "filename"]
-    ordered = pieces.select(*keys, "pos", "body").repartition("cdr_id").sortWithinPartitions(*keys, "pos")
-    ship_package(ordered.sparkSession)
-    return ordered.mapInArrow(_tidy(_passthrough_writer(out_dir)), WRITE_SCHEMA)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = folder.open()
+        stored = itertools.chain.from_iterable(b.to_pylist() for b in batches)
+        rows: list[dict] = []
+        for (cdr_id, filename), parts in itertools.groupby(stored, lambda p: (p["cdr_id"], p["filename"])):
+            parts, started = list(parts), time.perf_counter()
+            row = {"cdr_id": cdr_id, "filename": filename, "packets": sum(p["packets"] for p in parts), "read_back_ok": False}
+            try:
+                if not all(p["read_back_ok"] for p in parts):
+                    raise OSError("read back differs from what was written")
+                row["sha256"] = publish(files, parts, f"{root}/{cdr_id}.pcap", f"{root}/{staging}", renames(files))
+                row |= {"output_path": f"{folder.uri.rstrip('/')}/{cdr_id}.pcap", "read_back_ok": True, "size_bytes": sum(p["size_bytes"] for p in parts)}
+            except OSError as exc:  # reported for this call; the others go on
+                row["error"] = f"{type(exc).__name__}: {exc}"
+            row["write_s"] = sum(p["write_s"] for p in parts) + time.perf_counter() - started
+            row["write_started_at"], row["write_ended_at"] = min(p["write_started_at"] for p in parts), time.time()
+            rows.append(row)
+            if len(rows) >= 1024:
+                yield _batch(rows, _WRITE)
+                rows = []
+        if rows:
+            yield _batch(rows, _WRITE)
+
+    return run
 
+
+def _write_files(rows: DataFrame, order: str, out_dir: str, work_dir: str, encoder) -> DataFrame:
+    ship_package(rows.sparkSession)
+    folder = CaptureFolder(out_dir)
+    files, root = folder.open()
+    staging = f".parts-{uuid.uuid4().hex}"
+    files.create_dir(f"{root}/{staging}")
+    try:
+        ordered = rows.repartition("cdr_id", "part").sortWithinPartitions(*CALL, "part", order)
+        parts = store(ordered.mapInArrow(_write_parts(folder, staging, encoder), PART_SCHEMA), os.path.join(work_dir, "parts"))
+        parts = parts.repartition("cdr_id").sortWithinPartitions(*CALL, "part")
+        return store(parts.mapInArrow(_commit(folder, staging), WRITE_SCHEMA), os.path.join(work_dir, "files"))
+    finally:
+        files.delete_dir(f"{root}/{staging}")
+
+
+def _packet_encoder(fmt: str):
+    """Encodes packets; the row with ordinal 0 gives the link types of the file header."""
+
+    def encode(rows: pa.RecordBatch) -> tuple[bytes, int]:
+        head = b""
+        if rows.column("ordinal")[0].as_py() == 0:
+            links = [rows.column(c)[0].as_py() for c in ("sip_link", "rtp_link")]
+            head = pcapng_header(links) if fmt == "pcapng" else classic_header(links[0])
+            rows = rows.slice(1)
+        if not len(rows):
+            return head, 0
+        data = rows.column("data").cast(pa.binary())
+        ends = np.frombuffer(data.buffers()[1], dtype=np.int32)[data.offset : data.offset + len(data) + 1].astype(np.int64)
+        held = np.frombuffer(data.buffers()[2] or b"", dtype=np.uint8)[ends[0] : ends[-1]]
+        columns = [*(rows.column(c).to_numpy() for c in ("ts_ns", "orig_len")), np.diff(ends), held]
+        return head + (pcapng_records(rows.column("source_rank").to_numpy(), *columns) if fmt == "pcapng" else classic_records(*columns)), len(rows)
+
+    return lambda: encode
+
+
+def write_merged_captures(ordered_packets: DataFrame, calls: DataFrame, out_dir: str, work_dir: str, fmt: str = "pcapng") -> DataFrame:
+    """Write each call's packets, in merged order, to ``<out_dir>/<cdr_id>.pcap``; one ``WRITE_SCHEMA`` row per call.
+
+    ``calls`` (cdr_id, filename, sip_link, rtp_link) names every call to
+    write, with the link types of its packets; one without any packet gets a
+    capture that holds none. The classic format has one link type per file, so
+    a call with two of them fails.
+
+    ``ordered_packets``: cdr_id, filename, source_rank, ts_ns, orig_len, data,
+    ordinal, with one published name per cdr_id. Tables of the run go below
+    ``work_dir``.
+    """
+    links = [F.coalesce(F.col(a), F.col(b), F.lit(RAW_IP)).cast("long").alias(a) for a, b in (("sip_link", "rtp_link"), ("rtp_link", "sip_link"))]
+    calls = calls.select(*CALL, *links)
+    mixed = calls.where("sip_link <> rtp_link") if fmt == "classic" else calls.limit(0)
+    if fmt == "classic":
+        calls = calls.where("sip_link = rtp_link")
+        ordered_packets = ordered_packets.join(mixed, CALL, "left_anti")
+    zero = F.lit(0).cast("long")
+    opening = calls.select("*", zero.alias("part"), zero.alias("ordinal"))
+    part = F.floor((F.col("ordinal") - 1) / PART_PACKETS).alias("part")
+    rows = ordered_packets.select(*CALL, part, "ordinal", F.col("source_rank").cast("long").alias("source_rank"), "ts_ns", "orig_len", "data")
+    written = _write_files(rows.unionByName(opening, allowMissingColumns=True), "ordinal", out_dir, work_dir, _packet_encoder(fmt))
+    failed = mixed.select(*CALL, F.lit(False).alias("read_back_ok"), F.lit("packets of several link types").alias("error"))
+    return written.unionByName(failed, allowMissingColumns=True) if fmt == "classic" else written
+
+
+def _member_encoder():
+    """Encodes members as they are; a copy of the member before is left out."""
+    last_pos = None
+
+    def encode(rows: pa.RecordBatch) -> tuple[bytes, int]:
+        nonlocal last_pos
+        held = []
+        for pos, body in zip(rows.column("pos").to_pylist(), rows.column("body")):
+            if pos != last_pos:
+                held.append(body.as_py())
+                last_pos = pos
+        return b"".join(held), 0
+
+    return encode
+
+
+def write_passthrough(members: DataFrame, out_dir: str, work_dir: str) -> DataFrame:
+    """Publish capture bytes unchanged: each call's members one behind the other, in ``pos`` order.
+
+    ``members``: cdr_id, filename, segment, pos, body, with one published name
+    per cdr_id.
+    """
+    return _write_files(members.select(*CALL, F.col("segment").alias("part"), "pos", "body"), "pos", out_dir, work_dir, _member_encoder)

@@ -58,8 +58,9 @@ def archive_capture_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
     parsed = parse_captures(pieces, at("parsed"), packet_hashes=False)
     packets = parsed.packets
-    sides = parsed.captures.where("size_bytes > 0").groupBy(*CALL).agg(
-        *[F.max(F.when(F.col("kind") == k, F.col(c))).alias(f"{k}_{c}") for k in ("sip", "rtp") for c in ("valid", "records")]
+    captures = parsed.captures.withColumn("link", F.when(F.col("records") > 0, F.col("link_type")))
+    sides = captures.where("size_bytes > 0").groupBy(*CALL).agg(
+        *[F.max(F.when(F.col("kind") == k, F.col(c))).alias(f"{k}_{c}") for k in ("sip", "rtp") for c in ("valid", "records", "link")]
     )
     status = (
         F.when(F.col("rtp_valid").isNull(), "sip_only")
@@ -68,9 +69,15 @@ def archive_capture_recovery(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("merged")
     )
     sides = store(sides.withColumn("status", status), at("decisions"))
-    merged, sip_only = (sides.where(F.col("status") == s).select(*CALL) for s in ("merged", "sip_only"))
-    store(write_merged_captures(merge_order(packets.join(merged, CALL, "left_semi")), merged, at("captures")), at("writes_merged"))
-    store(write_passthrough(pieces.where("kind = 'sip'").join(sip_only, CALL, "left_semi"), at("captures")), at("writes_sip"))
+    merged, sip_only = (sides.where(F.col("status") == s) for s in ("merged", "sip_only"))
+    ordered = merge_order(packets.join(merged, CALL, "left_semi"))
+    writes = write_merged_captures(ordered, merged, at("captures"), at("writes_merged"))
+    alone = pieces.where("kind = 'sip'").join(sip_only, CALL, "left_semi")
+    writes = writes.unionByName(write_passthrough(alone, at("captures"), at("writes_sip")))
+    # A capture that could not be written is not published, whatever its bytes allowed.
+    failed = F.when(F.col("status") == "merged", "merge_failed").when(F.col("status") == "sip_only", "sip_failed").otherwise(F.col("status"))
+    sides = sides.join(writes.select(*CALL, "output_path"), CALL, "left")
+    sides = sides.withColumn("status", F.when(F.col("output_path").isNull(), failed).otherwise(F.col("status")))
     records = F.coalesce("sip_records", F.lit(0))
     packets_column = F.when(F.col("status") == "sip_only", records).when(
         F.col("status") == "merged", records + F.coalesce("rtp_records", F.lit(0))

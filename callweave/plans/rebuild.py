@@ -33,7 +33,7 @@ from callweave.operators.catalog import missing_archives
 from callweave.operators.extract import Extraction, extract, sip_pieces
 from callweave.operators.manifest import build_manifest
 from callweave.operators.merge import drop_copies_of_sip, merge_order
-from callweave.operators.sinks import write_merged_captures, write_passthrough
+from callweave.operators.sinks import CaptureFolder, write_merged_captures, write_passthrough
 from callweave.sources.tables import CallTables, store
 
 # Statuses whose rows publish a file, per profile.
@@ -80,14 +80,14 @@ def classify(ex: Extraction, profile: str) -> DataFrame:
         F.col("n_members").alias("sip_members"), F.col("size_bytes").alias("sip_size"),
         F.col("valid").alias("sip_valid"), F.col("records").alias("sip_records"),
         F.col("elapsed_s").alias("sip_elapsed"), F.col("ended_at").alias("sip_ended_at"),
-        F.col("started_at").alias("sip_started_at"),
+        F.col("started_at").alias("sip_started_at"), F.when(F.col("records") > 0, F.col("link_type")).alias("sip_link"),
     )
     rtp = caps.where(F.col("kind") == "rtp").select(
         "cdr_id", "filename",
         F.col("size_bytes").alias("rtp_size"),
         F.col("valid").alias("rtp_valid"), F.col("records").alias("rtp_records"),
         F.col("elapsed_s").alias("rtp_elapsed"), F.col("ended_at").alias("rtp_ended_at"),
-        F.col("started_at").alias("rtp_started_at"),
+        F.col("started_at").alias("rtp_started_at"), F.when(F.col("records") > 0, F.col("link_type")).alias("rtp_link"),
     )
     rows = (
         m.drop("sip_archive", "rtp_archive")
@@ -209,26 +209,24 @@ def rebuild(
 
     See ``plan_outcomes`` for ``on_missing`` and ``only_ids``.
     """
+    CaptureFolder(out_dir).open()  # refuses a folder that cannot be written, before any work
     plan = plan_outcomes(tables, window, run_dir, profile, on_missing, only_ids)
     ex, decisions = plan.extraction, plan.decisions
 
     fmt = "pcapng" if profile == "current" else "classic"
-    merged_writes = store(
-        write_merged_captures(
-            merged_packets(plan, profile), decisions.where(F.col("status") == "merged"), out_dir, fmt
-        ),
-        os.path.join(run_dir, "writes_merged"),
-    )
+    merged = decisions.where(F.col("status") == "merged")
+    merged_writes = write_merged_captures(merged_packets(plan, profile), merged, out_dir, os.path.join(run_dir, "writes_merged"), fmt)
 
     passthrough = decisions.where(F.col("status").isin("sip_only", "sip_fallback")).select("cdr_id", "filename")
     if profile == "current":
         pieces = sip_pieces(ex.sip_matches.join(passthrough, ["cdr_id", "filename"], "left_semi"), tables)
     else:
-        loose = tables.loose_sip.select("file_name", F.lit(0).cast("long").alias("pos"), F.col("content").alias("body"))
+        zero = F.lit(0).cast("long")
+        loose = tables.loose_sip.select("file_name", zero.alias("segment"), zero.alias("pos"), F.col("content").alias("body"))
         pieces = passthrough.withColumn("file_name", F.concat("filename", F.lit(".pcap"))).join(
             loose, "file_name", "inner"
         )
-    sip_writes = store(write_passthrough(pieces, out_dir), os.path.join(run_dir, "writes_sip"))
+    sip_writes = write_passthrough(pieces, out_dir, os.path.join(run_dir, "writes_sip"))
 
     writes = merged_writes.unionByName(sip_writes).select(
         "cdr_id", "filename", F.col("output_path").alias("written_path"), F.col("packets").alias("written_packets"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-import struct
+import pathlib
 import tempfile
 
 import pytest
@@ -17,21 +17,7 @@ from callweave.operators.manifest import build_manifest
 
 from test_extraction import direct_packets, direct_rtp, direct_sip
 from test_merge import two_way_merge
-
-
-def read_pcapng(path):
-    """(ts_ns, data) of each enhanced packet block of a pcapng file, read directly."""
-    out = []
-    with open(path, "rb") as fh:
-        raw = fh.read()
-    off = 0
-    while off < len(raw):
-        btype, total = struct.unpack_from("<II", raw, off)
-        if btype == 6:
-            _, hi, lo, cap, _ = struct.unpack_from("<IIIII", raw, off + 8)
-            out.append(((hi << 32) | lo, raw[off + 28 : off + 28 + cap]))
-        off += total
-    return out
+from test_pcap import read_pcapng
 
 
 def sha_of(path):
@@ -69,7 +55,7 @@ def test_files_hold_the_merged_and_sip_bytes(small, current_run):
         else:
             s, t = direct_packets(sip[key][3]), direct_packets(rtp[key][4])
             order = two_way_merge([p[1] for p in s], [p[1] for p in t])
-            file_packets = read_pcapng(r.output_path)
+            file_packets = [(ts, data) for _, ts, _, data in read_pcapng(pathlib.Path(r.output_path).read_bytes())[0]]
             assert len(file_packets) == r.packets == len(order)
             want = [(s if k == "sip" else t)[i - 1] for k, i in order]
             assert [(ts, hashlib.sha256(d).hexdigest()) for ts, d in file_packets] == [(p[1], p[4]) for p in want]
@@ -159,20 +145,6 @@ def test_member_scans_read_only_the_archives_of_the_window(spark, small):
         assert "GreaterThanOrEqual(archive_path" in plan and "LessThan(archive_path" in plan
 
 
-def test_calls_without_packets_get_an_empty_capture(spark, tmp_path):
-    from callweave.operators.sinks import write_merged_captures
-
-    calls = spark.createDataFrame([(1, "a"), (2, "b")], "cdr_id long, filename string")
-    packets = spark.createDataFrame([(1, "a", 101, 5, 3, b"xyz", 1)], "cdr_id long, filename string, link_type long, ts_ns long, orig_len long, data binary, ordinal long")
-    for fmt in ("pcapng", "classic"):
-        out = str(tmp_path / fmt)
-        rows = {r.cdr_id: (r.packets, r.read_back_ok, os.path.exists(r.output_path)) for r in write_merged_captures(packets, calls, out, fmt).collect()}
-        assert rows == {1: (1, True, True), 2: (0, True, True)}
-        mixed = packets.union(packets.selectExpr("cdr_id", "filename", "1L", "6L", "3L", "data", "2L"))
-        row = write_merged_captures(mixed, calls.where("cdr_id = 1"), str(tmp_path / f"mixed-{fmt}"), fmt).first()
-        assert row.read_back_ok == (fmt == "pcapng") and os.listdir(tmp_path / f"mixed-{fmt}") == (["1.pcap"] if fmt == "pcapng" else [])
-
-
 def test_routes_without_gathering_positions(spark, small):
     for profile in ("current", "legacy"):
         whole, lean = (build_manifest(load_tables(spark, small), SPAN_WINDOW, profile, position_text=text) for text in (True, False))
