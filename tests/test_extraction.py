@@ -72,7 +72,7 @@ def direct_sip(folder):
     return out
 
 
-def direct_rtp(folder):
+def direct_rtp(folder, any_duration=False):
     m = direct_manifest(folder)
     parts = table(folder, "cdr_tar_part")
     pos = parts.groupby("cdr_id").pos.apply(lambda s: sorted(set(s))).to_dict()
@@ -81,7 +81,7 @@ def direct_rtp(folder):
     listing = set(table(folder, "archive_listing").path)
     out = {}
     for r in m.itertuples():
-        if not (duration(r.connect_duration) > 0 and r.id in pos):
+        if r.id not in pos or not (any_duration or duration(r.connect_duration) > 0):
             continue
         path = minute_path(r.root, r.calldate, "rtp") if r.root else None
         ok = path in listing
