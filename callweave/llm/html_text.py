@@ -3,10 +3,12 @@
 A page becomes a sequence of text blocks, each with the path of tags from the
 root. Text length and punctuation are summed per path; their ratios to the
 number of blocks are fused, smoothed along the page and compared with a
-threshold. The blocks above it are content. If most of it stands in an
-<article> or <main>, that element is the article. Otherwise the article is
-every part of the page with content, what stands between these parts, and the
-heading before them. Menus, adverts, forms, comments and the like are left out.
+threshold. The blocks above it are content. If most of it stands in <article>
+or <main> elements, those that hold content are the article. Otherwise the
+article is every part of the page with content, and what stands between these
+parts. The heading before it belongs to it. Menus, adverts, forms, comments and
+the like are left out. A class name alone removes nothing that holds most of
+the page's text: pages often name what surrounds an article on a wrapper of it.
 """
 
 from __future__ import annotations
@@ -45,14 +47,19 @@ _ARTICLE = frozenset(("article", "main"))
 # Elements that are parts of a text and never hold all of it.
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _PARTS = _INLINE | _HEADINGS | {"p", "li", "blockquote"}
-# Elements, and words in class, id or role, that mark what surrounds an article.
-_AROUND = frozenset("nav footer aside form button menu dialog head fieldset".split())
+# Elements that surround an article, whatever they hold.
+_AROUND = frozenset("nav footer aside button menu dialog head".split())
+_FORMS = frozenset(("form", "fieldset"))
+# Words in class, id or role that mark what surrounds an article.
 _AROUND_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies disqus footer form gdpr header login masthead menu menubar modal nav navbar"
-    " navigation newsletter notice notices pagination popup promo promotion related replies search share sharing"
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary"
+    " consent contentinfo cookie cookies footer form gdpr header login masthead menu menubar modal nav navbar"
+    " navigation newsletter notice notices pagination popup promo promotion related search share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+_COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+# Words of names that tell how a page is set up, such as has-sidebar and comments-open.
+_SETTING_WORDS = frozenset("has no with without enabled disabled open closed".split())
 _WORD_BREAKS = re.compile(r"[^a-z0-9]+|(?<=[a-z])(?=[A-Z])")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
@@ -66,7 +73,8 @@ class Element:
     number: int  # in page order, so parents have smaller numbers than their children
     name: str
     parent: Element | None
-    around: bool
+    around: bool  # for certain, by itself or through its parent
+    named: bool  # as a form, or by a word in its names
     path: int
 
 
@@ -78,22 +86,27 @@ class Block:
     text: str = ""
 
 
-def _is_around(name: str, attributes: str, parent: Element) -> bool:
-    if parent.around or name in _AROUND:
-        return True
+def _marks(name: str, attributes: str, parent: Element) -> tuple[bool, bool]:
+    """Whether an element surrounds the article for certain, and whether its names say so."""
     in_article = parent.name in _ARTICLE or parent.name == "header"
-    if name == "header" and not in_article:
-        return True
+    if parent.around or name in _AROUND or name == "header" and not in_article:
+        return True, False
     if name in ("html", "body") or not attributes:
-        return False
-    found = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    words = {w.lower() for w in _WORD_BREAKS.split(found)} if found else set()
-    return not words.isdisjoint(_AROUND_WORDS - {"header"} if in_article or name in _ARTICLE else _AROUND_WORDS)
+        return False, name in _FORMS
+    words: set[str] = set()
+    for found in _NAMES.findall(attributes):
+        for label in "".join(found).split():
+            parts = {w.lower() for w in _WORD_BREAKS.split(label)}
+            if parts.isdisjoint(_SETTING_WORDS):
+                words |= parts
+    if in_article or name in _ARTICLE:
+        words.discard("header")
+    return not words.isdisjoint(_COMMENT_WORDS), name in _FORMS or not words.isdisjoint(_AROUND_WORDS)
 
 
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in order; end tags that are missing or astray do no harm."""
-    root = Element(0, "", None, False, 0)
+    root = Element(0, "", None, False, False, 0)
     paths: dict[tuple[int, str], int] = {}
     opened: Counter[str] = Counter()
     top, links, blocks, at = root, 0, [Block(root)], 0
@@ -135,7 +148,7 @@ def blocks_of(html: str) -> list[Block]:
             elif name in _CLOSED_BY and top.name in _CLOSED_BY[name]:
                 top = close(_CLOSED_BY[name], top)
             path = paths.setdefault((top.path, name), len(paths) + 1)
-            top = Element(tag.end(), name, top, _is_around(name, tag[4], top), path)
+            top = Element(tag.end(), name, top, *_marks(name, tag[4], top), path)
             opened[name] += 1
         links = opened["a"]
     add(html[at:])
@@ -144,6 +157,39 @@ def blocks_of(html: str) -> list[Block]:
     return [b for b in blocks if b.text]
 
 
+def without_surroundings(blocks: list[Block]) -> list[Block]:
+    """The blocks that may belong to the article.
+
+    What only its names mark is left out, unless it holds most of the page's
+    text and an article or a title besides.
+    """
+    elements: dict[int, Element] = {}
+    weight: Counter[int] = Counter()
+    blocks = [b for b in blocks if not b.element.around]
+    for block in blocks:
+        weight[block.element.number] += len(block.text) - block.linked
+        element = block.element
+        while element is not None and element.number not in elements:
+            elements[element.number] = element
+            element = element.parent
+    titled: set[int] = set()
+    for number in sorted(elements, reverse=True):  # children before their parents
+        element = elements[number]
+        if element.name in _ARTICLE or element.name in ("h1", "h2"):
+            titled.add(number)
+        if element.parent is not None:
+            weight[element.parent.number] += weight[number]
+            if number in titled:
+                titled.add(element.parent.number)
+    left_out: set[int] = set()
+    for number in sorted(elements):
+        element = elements[number]
+        wraps_article = 2 * weight[number] > weight[0] and number in titled
+        if element.named and not wraps_article or element.parent is not None and element.parent.number in left_out:
+            left_out.add(number)
+    return [b for b in blocks if b.element.number not in left_out]
+
+
 def path_scores(blocks: list[Block]) -> np.ndarray:
     """The fused, smoothed ratio of each block: text and punctuation per block of its path."""
     count, length, marks = Counter(), Counter(), Counter()
@@ -213,23 +259,41 @@ def _title_start(blocks: list[Block], first: int) -> int:
     return at
 
 
+def _articles(blocks: list[Block]) -> list[int | None]:
+    """For each block the number of the innermost <article> or <main> around it."""
+    known: dict[int, int | None] = {0: None}
+
+    def article(element: Element) -> int | None:
+        chain = []
+        while element.number not in known and element.name not in _ARTICLE:
+            chain.append(element.number)
+            element = element.parent
+        found = known[element.number] if element.number in known else element.number
+        known.update(dict.fromkeys([*chain, element.number], found))
+        return found
+
+    return [article(b.element) for b in blocks]
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks joined by an empty line; empty if the page has no text of its own."""
-    blocks = [b for b in blocks_of(html) if not b.element.around]
+    blocks = without_surroundings(blocks_of(html))
     if not blocks:
         return ""
     scores = path_scores(blocks)
-    least = THRESHOLD * scores.mean()
-    passed = scores >= least
+    passed = scores >= THRESHOLD * scores.mean()
     content = [block for block, p in zip(blocks, passed) if p]
-    most = article = _holder(content, 0.5)
-    while article is not None and article.name not in _ARTICLE:
-        article = article.parent
-    inside = [k for k, branch in enumerate(_branches(blocks, article or most)) if branch is not None]
-    if article is None:
-        branches = _branches(blocks, _holder(content, 1 - 0.5 / sum(len(b.text) for b in content)))
+    total = sum(len(b.text) for b in content)
+    articles = _articles(blocks)
+    telling = {a for a, p in zip(articles, passed) if p and a is not None}
+    if 2 * sum(len(b.text) for b, a, p in zip(blocks, articles, passed) if p and a is not None) > total:
+        inside = [k for k, a in enumerate(articles) if a in telling]
+        inside = [*range(_title_start(blocks, inside[0]), inside[0]), *inside]
+    else:
+        most = [k for k, branch in enumerate(_branches(blocks, _holder(content, 0.5))) if branch is not None]
+        branches = _branches(blocks, _holder(content, 1 - 0.5 / total))
         telling = {branch for branch, p in zip(branches, passed) if p}
-        parts = [k for k, branch in enumerate(branches) if branch in telling] + inside
+        parts = [k for k, branch in enumerate(branches) if branch in telling] + most
         inside = range(_title_start(blocks, min(parts)), max(parts) + 1)
     return "\n\n".join(blocks[k].text for k in inside)
 

@@ -38,6 +38,36 @@ def test_article_without_an_element_of_its_own():
     assert main_text(page).split() == words(f"{long} Part two {short} A point")
 
 
+BODY = "<h1>Title</h1>" + "<p>A sentence of the text, with a comma, and an end.</p>" * 5
+
+
+@pytest.mark.parametrize("page", [
+    '<article class="long-form">%s</article>',
+    '<main class="search-enabled">%s</main>',
+    '<div class="site-content has-sidebar"><article>%s</article><div class="sidebar">More, and more.</div></div>',
+    '<div id="page" class="no-sidebar"><div>%s</div></div>',
+    '<form action="/"><input name="state"><article>%s</article></form>',
+    '<div class="widget page"><div class="ad">Buy this, now.</div><div>%s</div></div>',
+    '<body class="home"><div class="menu"><a href="/">Home</a></div><div>%s</div><div id="comments"><h2>Replies</h2>' + "<p>I see this in another way, as you know, and say so.</p>" * 40 + "</div>",
+])
+def test_names_on_a_wrapper_remove_no_article(page):
+    assert main_text(page % BODY).split() == re.sub("<[^>]*>", " ", BODY).split()
+
+
+def test_all_articles_of_a_page_stay():
+    second = "<h2>Second</h2><p>It is shorter, but it belongs here, too.</p>"
+    menu = "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul>"
+    for page in (f"<article>{BODY}</article><article>{second}</article>", f"<main><article>{BODY}</article>{menu}<article>{second}</article></main>"):
+        assert main_text(page).split() == re.sub("<[^>]*>", " ", BODY + second).split()
+    title = "<h1>The title</h1>"
+    assert main_text(f"<main>{title}<article>{BODY[14:]}</article></main>").split() == re.sub("<[^>]*>", " ", title + BODY[14:]).split()
+
+
+@pytest.mark.parametrize("page", ['<nav><a href="/">Home</a></nav>', '<div class="cookie-notice">We use cookies, as you know.</div>', "<footer>The end, at last.</footer>"])
+def test_pages_without_an_article(page):
+    assert main_text(page) == ""
+
+
 def test_clauses_count_not_words():
     words = toxicity.WordTransducer({})
     counts = lambda text: toxicity.clause_counts(text, words)
