@@ -2,13 +2,14 @@
 
 An archive is one row with the file's bytes. It is read once, from its start
 to where its data end or stop making sense, so that the members before a
-damaged place are saved.
+damaged place are saved. Each member comes out as soon as it ends; besides the
+file itself, a task holds one member and not the uncompressed archive.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -21,26 +22,45 @@ _FIELDS = ["archive_path", "pos", "member_name", "body", "fault"]
 _BATCH_BYTES = 16_000_000
 
 
-def unzipped(data: bytes, step: int = 1 << 16) -> bytes:
-    """The content of a gzip file as far as it can be decompressed."""
-    out = []
+# A member beyond this size fits no row; its size is taken for damage.
+LARGEST_MEMBER = 2**31 - 1
+
+
+def unzipped(data: bytes, step: int = 1 << 16) -> Iterator[bytes]:
+    """The content of a gzip file, piece by piece, as far as it can be decompressed."""
     while data:
         stream, at = zlib.decompressobj(31), 0
         while at < len(data) and not stream.eof:
             before = stream.copy()
             try:
-                out.append(stream.decompress(data[at : at + step]))
+                yield stream.decompress(data[at : at + step])
             except zlib.error:
                 # What the faulty piece holds before its fault comes out byte by byte.
                 for k in range(at, min(at + step, len(data))):
                     try:
-                        out.append(before.decompress(data[k : k + 1]))
+                        yield before.decompress(data[k : k + 1])
                     except zlib.error:
                         break
-                return b"".join(out)
+                return
             at += step
         data = stream.unused_data
-    return b"".join(out)
+
+
+class _Pieces:
+    """Bytes that come in pieces, taken in lengths of one's own."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self.pieces, self.held, self.at = iter(pieces), b"", 0
+
+    def take(self, size: int) -> bytes:
+        """The next ``size`` bytes, or as many as there are."""
+        parts, missing = [self.held[self.at : self.at + size]], size - (len(self.held) - self.at)
+        self.at += size
+        while missing > 0 and (piece := next(self.pieces, None)) is not None:
+            parts.append(piece[:missing])
+            self.held, self.at = piece, missing
+            missing -= len(piece)
+        return b"".join(parts)
 
 
 def _number(field: bytes) -> int:
@@ -73,20 +93,24 @@ def _extended_path(records: bytes) -> bytes | None:
     return None
 
 
-def tar_members(data: bytes) -> Iterator[tuple[int | None, bytes, bytes, str | None]]:
+def tar_members(pieces: Iterable[bytes]) -> Iterator[tuple[int | None, bytes, bytes, str | None]]:
     """Position, name and body of each regular member; then, if the archive is damaged, a row with the fault."""
-    at, start, long_name = 0, None, None
+    archive, at, start, long_name = _Pieces(pieces), 0, None, None
     while True:
-        header = data[at : at + BLOCK]
+        header, body = archive.take(BLOCK), b""
         fault = _header_fault(header)
-        size = _number(header[124:136]) if fault is None else 0
-        if fault is None and at + BLOCK + size > len(data):
-            fault = "cut short"
+        if fault is None:
+            size = _number(header[124:136])
+            if size > LARGEST_MEMBER:
+                fault = "damaged header"
+            else:
+                body = archive.take(size)
+                fault = None if len(body) == size else "cut short"
         if fault is not None:
             if fault:
                 yield None, b"", b"", fault
             return
-        body = data[at + BLOCK : at + BLOCK + size]
+        archive.take(-size % BLOCK)
         start, kind = at if start is None else start, header[156:157]
         at += BLOCK + -(-size // BLOCK) * BLOCK
         if kind == b"L":
@@ -119,7 +143,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
             data = content.as_py() or b""
-            for pos, name, body, fault in tar_members(unzipped(data) if path.endswith(".tar.gz") else data):
+            for pos, name, body, fault in tar_members(unzipped(data) if path.endswith(".tar.gz") else [data]):
                 rows.append((path, pos, _text(name) if fault is None else None, body, fault))
                 held += len(body)
                 if held >= _BATCH_BYTES:
