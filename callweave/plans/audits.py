@@ -434,14 +434,14 @@ WHERE contains(file_name, '/')
 """
 
 # RTP archive path of a call, from its sensor root and minute.
-_RTP_ARCHIVE_SQL = (
+RTP_ARCHIVE_SQL = (
     "s.spool_root || '/' || strftime(date_trunc('minute', c.calldate), '%Y-%m-%d/%H/%M') "
     "|| '/RTP/rtp_' || strftime(date_trunc('minute', c.calldate), '%Y-%m-%d-%H-%M') || '.tar'"
 )
 
 CALL_INDEX_INTEGRITY_SQL = f"""
 WITH pa AS (
-  SELECT p.cdr_id, p.pos, count(*) AS rows, any_value({_RTP_ARCHIVE_SQL}) AS archive_path
+  SELECT p.cdr_id, p.pos, count(*) AS rows, any_value({RTP_ARCHIVE_SQL}) AS archive_path
   FROM cdr_tar_part p JOIN cdr c ON c.id = p.cdr_id LEFT JOIN sensors s ON s.id_sensor = c.id_sensor
   GROUP BY p.cdr_id, p.pos),
 st AS (
@@ -461,12 +461,12 @@ SELECT r.archive_path, r.pos, r.member_name, CAST(octet_length(r.body) AS BIGINT
 FROM rtp_chunks r
 WHERE NOT EXISTS (
   SELECT 1 FROM cdr_tar_part p JOIN cdr c ON c.id = p.cdr_id JOIN sensors s ON s.id_sensor = c.id_sensor
-  WHERE p.pos = r.pos AND {_RTP_ARCHIVE_SQL} = r.archive_path)
+  WHERE p.pos = r.pos AND {RTP_ARCHIVE_SQL} = r.archive_path)
 """
 
 POSITION_MISSES_SQL = f"""
 WITH located AS (
-  SELECT DISTINCT p.cdr_id, p.pos, {_RTP_ARCHIVE_SQL} AS archive_path
+  SELECT DISTINCT p.cdr_id, p.pos, {RTP_ARCHIVE_SQL} AS archive_path
   FROM cdr_tar_part p JOIN cdr c ON c.id = p.cdr_id JOIN sensors s ON s.id_sensor = c.id_sensor),
 miss AS (
   SELECT * FROM located l

@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from callweave.config import SPAN_WINDOW, RunWindow
-from callweave.plans import audits, runs, selection, span_reports
+from callweave.plans import audits, index_repair, packet_reports, runs, selection, span_reports
+from callweave.sources.tables import load_tables
 
 import plain_outcomes as plain
 from test_extraction import direct_packets
@@ -193,6 +194,32 @@ def test_older_rebuild(spark, medium, older_calls, tmp_path):
     assert all(r.start_time <= r.rtp_end_time <= r.merge_end_time for r in report)
 
 
+def test_calls_at_the_same_time(spark, medium, calls):
+    times = defaultdict(list)
+    for c in calls:
+        times[c.sensor, c.cdr_id] += [p[1] for data in (c.sip, c.rtp if c.media else None) for p in direct_packets(data or b"")]
+    lasting = defaultdict(list)
+    for (sensor, _), packets in times.items():
+        if packets:
+            lasting[sensor].append((min(packets), max(packets)))
+    found = {(r.id_sensor, r.minute): r.peak_calls for r in packet_reports.peak_concurrent_calls(spark, medium).collect()}
+    assert len(found) == 120 * spark.read.parquet(f"{medium}/sensors.parquet").count()
+    for (sensor, minute), peak in found.items():
+        start = int(minute.replace(tzinfo=dt.timezone.utc).timestamp()) * 10**9
+        inside = [(max(a, start), b) for a, b in lasting[sensor] if a < start + 60 * 10**9 and b >= start]
+        assert peak == max((sum(a <= at <= b for a, b in inside) for at, _ in inside), default=0)
+
+
+def test_a_repaired_index_needs_no_repair(spark, medium):
+    tables = load_tables(spark, medium)
+    actions = index_repair.index_actions(tables).cache()
+    assert {r.action for r in actions.select("action").distinct().collect()} >= {"keep", "remove", "add"}
+    repaired = tables.with_table("cdr_tar_part", index_repair.repaired_index(actions))
+    again = index_repair.index_actions(repaired)
+    assert {r.action for r in again.select("action").distinct().collect()} <= {"keep", "unchecked"}
+    assert again.count() == index_repair.repaired_index(actions).count()
+
+
 def test_members_that_no_call_or_several_calls_claim(spark, medium):
     matched, members = defaultdict(set), {(r.archive_path, r.pos): (r.member_name, len(r.body)) for r in spark.read.parquet(f"{medium}/sip_chunks.parquet").collect()}
     for r in selection.sip_member_match(spark, medium, SPAN_WINDOW).collect():

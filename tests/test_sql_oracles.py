@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from callweave.operators import catalog, manifest
-from callweave.plans import audits, selection
+from callweave.plans import audits, index_repair, selection
 
 from helpers import duck, rows_of
 
@@ -29,6 +29,7 @@ CASES = [
     ("cdr_sensor_check", audits.cdr_sensor_check, audits.CDR_SENSOR_CHECK_SQL),
     ("unnamed_calls", audits.unnamed_calls, audits.UNNAMED_CALLS_SQL),
     ("largest_calls_by_positions", audits.largest_calls_by_positions, audits.LARGEST_CALLS_BY_POSITIONS_SQL),
+    ("archive_index_repair", index_repair.archive_index_repair, index_repair.ARCHIVE_INDEX_REPAIR_SQL),
     ("unclaimed_loose_sip", audits.unclaimed_loose_sip, audits.UNCLAIMED_LOOSE_SIP_SQL),
     ("capture_name_templates", audits.capture_name_templates, audits.CAPTURE_NAME_TEMPLATES_SQL),
 ]
