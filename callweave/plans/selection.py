@@ -60,8 +60,7 @@ def invalid_record_quarantine(spark: SparkSession, folder: str, window: RunWindo
     """Manifest rows whose names cannot safely name files, stored in their own table.
 
     The rows are written to a quarantine table in a fresh run folder and
-    read back; the rebuild of the remaining rows is ``quarantine_split``'s
-    first part.
+    read back. ``runs.rebuild_with_quarantine`` also rebuilds the other rows.
     """
     manifest = man.call_manifest(load_tables(spark, folder), window)
     _, bad = quarantine_split(manifest)
