@@ -24,6 +24,10 @@ from callweave.plans.selection import PACKET_OUTPUT, extraction_facts, legacy_me
 from callweave.sources.tables import load_tables
 
 
+# Packets of one capture that a task writes together; longer captures are spread over several.
+PACKETS_PER_TASK = 1_000_000
+
+
 @dataclass
 class SpanOutcomes:
     plan: OutcomePlan
@@ -173,7 +177,7 @@ def archive_day_partition_write(
     rows = rows.withColumn("minute_key", F.date_format("minute", "yyyyMMddHHmm"))
     table = table or os.path.join(fresh_run_dir(spark, "packets"), "packets")
     (
-        rows.repartition("id_sensor", "minute_key")
+        rows.repartition("id_sensor", "minute_key", F.floor(F.col("seq") / PACKETS_PER_TASK))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("id_sensor", "minute_key")
