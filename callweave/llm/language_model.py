@@ -1,17 +1,19 @@
 """Text probabilities by a hierarchical Pitman-Yor model of words.
 
-Every class of previous words has a restaurant whose customers are the words
-that follow it, and whose dishes come from one parent restaurant that all of
-them share. The parent draws new words evenly. Gibbs sweeps seat the customers
-anew: how many tables serve a word is drawn from its exact distribution given
-all other seatings. The predictive probabilities are averaged over the last
-sweeps; they give the score of a text and its perplexity.
-
-The work is dealt out twice. Documents are gathered in chunks of bounded size,
-each with its distinct words. The counts of a word and its contexts in a chunk
-go to the bucket that owns the word, which therefore sees all its customers,
-seats them, and answers the chunks. The classes of previous words are of fixed
-number, so their totals are the only thing that all buckets have to share.
+Every previous word has a restaurant whose customers are the words that follow
+it, and whose dishes come from one parent restaurant that all of them share.
+The parent draws new words evenly. Gibbs sweeps seat the customers anew: how
+many tables serve a word is drawn from its exact distribution given all other
+seatings. The last sweeps are averaged; they give the score of a text and its
+perplexity.
+
+The work is dealt out three times, in parts of bounded size. Documents are
+gathered in chunks, each with its distinct words. The counts of a word and its
+contexts go to the bucket that owns the word, which therefore sees all its
+customers, seats them and answers the chunks. What the seated words take from
+each context is summed by context, and the chunks get these sums as well. The
+few words that are frequent enough to fill a bucket are spread over all of
+them by context.
 """
 
 from __future__ import annotations
@@ -23,46 +25,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.llm.common import WordHashes, prepare, read_table, remainder, stored
 
-CONTEXT_BITS = 16
-CONTEXTS = 1 << CONTEXT_BITS
 CHUNK_TOKENS = 2_000_000
 BUCKET_TOKENS = 4_000_000
-# Times that the shared totals are drawn anew, and sweeps within a bucket each time.
-ROUNDS = 2
-SWEEPS = 2
-# Sweeps whose predictive probabilities are averaged.
+# Words with a larger share of all tokens are spread over the buckets. There cannot be more than 2,000 of them.
+FREQUENT_SHARE = 1 / 2000
+# Sweeps before the averaged ones, and the averaged ones.
+BURN_IN = 3
 SAMPLES = 4
 STRENGTH = 1.0
 # White space is no part of a word, so no word has this hash but by chance.
 END = xxhash.xxh64_intdigest(b"\n")
 _EXACT = 64
-
-
-@dataclass(frozen=True)
-class Totals:
-    """What the restaurants need to know of each other."""
-
-    context_customers: np.ndarray
-    context_tables: np.ndarray
-    tokens: float
-    words: float
-    customers: float
-    tables: float
-    discount: float
-    root_discount: float
-
-    def openness(self, context: np.ndarray) -> np.ndarray:
-        return STRENGTH + self.discount * self.context_tables[context]
-
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """Probability of words in the parent restaurant, unseen ones (no customers) included."""
-        fresh = (STRENGTH + self.root_discount * self.tables) / (self.words + 1)
-        return (customers - self.root_discount * tables + fresh) / (STRENGTH + self.customers)
+_HALF = np.uint64(32)
 
 
 def _log_seatings(discount: float) -> np.ndarray:
@@ -106,47 +86,89 @@ def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng
 
 
 def _packed(values: np.ndarray, kind: str) -> bytes:
-    return values.astype(kind).tobytes()
+    """An array as compressed bytes, the first bytes of all values first."""
+    values = np.ascontiguousarray(values, dtype=kind)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
-def _joined(column: pa.Array, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+def _unpacked(cell: bytes, kind: str) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(cell), dtype=np.uint8)
+    return raw.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _discount(once: float, twice: float) -> float:
+def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(_unpacked(cell.as_py(), kind) for cell in column if cell.is_valid)])
+
+
+def _discount(counts: np.ndarray) -> float:
     """The usual estimate from how many counts are one and two."""
+    once, twice = ((counts == n).sum() for n in (1, 2))
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
 class Restaurants:
-    """The words of one bucket with their customers in every context."""
-
-    def __init__(self, asked: pa.StructArray):
-        words, fan, contexts, counts = (_joined(asked.field(n), k) for n, k in (("words", "<u8"), ("fan", "<u4"), ("contexts", "<u2"), ("counts", "<u4")))
-        distinct, self.word_at = np.unique(words, return_inverse=True)
-        pairs, self.pair_at = np.unique(np.repeat(self.word_at, fan) << CONTEXT_BITS | contexts, return_inverse=True)
-        self.word, self.context = pairs >> CONTEXT_BITS, pairs & (CONTEXTS - 1)
-        self.count = np.bincount(self.pair_at, weights=counts, minlength=len(pairs))
-        self.word_count = np.bincount(self.word, weights=self.count, minlength=len(distinct))
-        self.tables = np.minimum(self.count, 1)  # at first, one for each word of a restaurant
-        self.seat_parent(np.minimum)
-
-    def seat_parent(self, seat) -> None:
-        self.customers = np.bincount(self.word, weights=self.tables, minlength=len(self.word_count))
-        self.parent_tables = seat(self.customers, 1)
-
-    def sweep(self, totals: Totals, rng: np.random.Generator) -> np.ndarray:
-        """Seat all customers anew; the parent's probability of each word."""
-        parent = totals.parent(self.customers, self.parent_tables)
-        self.tables = draw_tables(self.count, totals.openness(self.context) * parent[self.word], totals.discount, rng)
-        fresh = (STRENGTH + totals.root_discount * totals.tables) / (totals.words + 1)
-        self.seat_parent(lambda n, _: draw_tables(n, np.full(len(n), fresh), totals.root_discount, rng))
-        return totals.parent(self.customers, self.parent_tables)
-
-    def sums(self) -> np.ndarray:
-        by_context = [np.bincount(self.context, weights=x, minlength=CONTEXTS) for x in (self.count, self.tables)]
-        ones = [(x == n).sum() for x in (self.count, self.customers) for n in (1, 2)]
-        return np.concatenate([*by_context, [self.count.sum(), (self.word_count > 0).sum(), self.customers.sum(), self.parent_tables.sum(), *ones]])
+    """The words of one of several buckets, with their customers in every context.
+
+    ``word`` and ``context`` number the words and contexts of each count.
+    Hashes deal the words to the buckets, so the other buckets hold about as
+    much as this one. Words marked in ``spread`` are dealt by context instead.
+    """
+
+    def __init__(self, word: np.ndarray, context: np.ndarray, count: np.ndarray, spread: np.ndarray, buckets: int = 1):
+        self.word, self.context, self.count, self.buckets = word, context, count, buckets
+        self.parts = np.where(spread, buckets, 1)
+        self.many = np.flatnonzero(count > 1)
+        self.tables = np.ones(len(count))  # at first, one for each word of a restaurant
+        self.discount = _discount(count)
+        self.customers = self._customers()
+        self.root_discount = _discount(self.customers)
+        self.parent_tables = np.minimum(self.customers, 1)
+
+    def _customers(self) -> np.ndarray:
+        return np.bincount(self.word, weights=self.tables, minlength=len(self.parts)) * self.parts
+
+    def _everywhere(self, values: np.ndarray) -> float:
+        """A sum over the words of all buckets, from those of this one."""
+        return (values * (self.buckets / self.parts)).sum()
+
+    def sweep(self, rng: np.random.Generator) -> None:
+        """Seat all customers anew, first those of the contexts, then those of their parent."""
+        fresh = (STRENGTH + self.root_discount * self._everywhere(self.parent_tables)) / (self._everywhere(self.customers > 0) + 1)
+        parent = (self.customers - self.root_discount * self.parent_tables + fresh) / (STRENGTH + self._everywhere(self.customers))
+        own = self.tables[self.many]
+        others = np.bincount(self.context, weights=self.tables)[self.context[self.many]] - own if len(own) else own
+        opening = STRENGTH + self.discount * (own + others * self.buckets)
+        self.tables[self.many] = draw_tables(self.count[self.many], opening * parent[self.word[self.many]], self.discount, rng)
+        self.customers = self._customers()
+        self.parent_tables = draw_tables(self.customers, np.full(len(self.customers), fresh), self.root_discount, rng)
+
+    def seat(self, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Means over the last sweeps: discounted counts, and the customers and discounted customers of each word's parent."""
+        own, customers, kept = 0.0, 0.0, 0.0
+        for k in range(BURN_IN + SAMPLES):
+            self.sweep(rng)
+            if k >= BURN_IN:
+                own = own + (self.count - self.discount * self.tables) / SAMPLES
+                customers = customers + self.customers / self.parts / SAMPLES
+                kept = kept + (self.customers - self.root_discount * self.parent_tables) / self.parts / SAMPLES
+        return own, customers, kept
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Sums over all buckets, and the frequent words with their counts and discounted customers."""
+
+    tokens: float
+    words: float
+    customers: float
+    kept: float
+    frequent: np.ndarray
+    frequent_counts: np.ndarray
+    frequent_kept: np.ndarray
+
+    def parent(self, kept: np.ndarray) -> np.ndarray:
+        """Probability of words in the parent restaurant; unseen ones keep nothing."""
+        return (kept + (STRENGTH + self.customers - self.kept) / (self.words + 1)) / (STRENGTH + self.customers)
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,96 +197,180 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk()
 
 
-def _pairs(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of word and previous word's class, and the pair of each token. A text starts after an end."""
-    before = (words & np.uint64(CONTEXTS - 1)).astype(np.int64)[np.roll(places, 1)]
-    return np.unique(places.astype(np.int64) << CONTEXT_BITS | before, return_inverse=True)
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words that may be frequent, with their tokens in each chunk."""
+    for batch in batches:
+        for words, places in zip(batch.column("words"), batch.column("places")):
+            counts = np.bincount(_unpacked(places.as_py(), "<u4"))
+            often = np.flatnonzero(counts * 2 >= counts.sum() * FREQUENT_SHARE)
+            yield pa.RecordBatch.from_arrays([pa.array(_unpacked(words.as_py(), "<u8")[often].view(np.int64)), pa.array(counts[often])], ["word", "n"])
+
+
+def _owner(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of 32-bit hashes; larger hashes have larger buckets."""
+    return (hashes.astype(np.uint64) * np.uint64(buckets) >> _HALF).astype(np.int64)
+
+
+def _contexts(words: np.ndarray) -> np.ndarray:
+    """What tells the contexts of one word apart: half of the hash, the half that deals no words."""
+    return words.astype(np.uint32)
+
 
+class Pairs:
+    """The distinct pairs of word and previous word in a chunk, by the buckets that own them."""
 
-def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """The counts of each chunk, cut up by the buckets that own the words."""
+    def __init__(self, words: np.ndarray, places: np.ndarray, buckets: int, frequent: np.ndarray):
+        # A text starts after an end.
+        pairs, pair_of = np.unique(places.astype(np.int64) << 32 | np.roll(places, 1), return_inverse=True)
+        word, context = pairs >> 32, pairs & 0xFFFFFFFF
+        spread = np.isin(words, frequent)[word]
+        hashes = words[word] >> _HALF
+        hashes[spread] = (hashes[spread] ^ words[context[spread]]) * np.uint64(0x9E3779B97F4A7C15) >> _HALF
+        owner = _owner(hashes, buckets)
+        order = np.argsort(owner, kind="stable")
+        self.word, self.context, self.owner = word[order], context[order], owner[order]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.of_token = place[pair_of]
+        # Where the pairs of another word or bucket start.
+        self.starts = np.flatnonzero(np.diff(self.word, prepend=-1) | np.diff(self.owner, prepend=-1))
+
+
+def _cells(chunk: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return tuple(_unpacked(chunk.column(n)[row].as_py(), k) for n, k in (("words", "<u8"), ("places", "<u4"), ("lengths", "<u4")))
+
+
+def _ask(batches: Iterator[pa.RecordBatch], buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The counts of each chunk, cut up by the buckets that own them."""
     for batch in batches:
         for row in range(len(batch)):
-            cells = {n: batch.column(n)[row : row + 1] for n in batch.schema.names}
-            words, places, lengths = (_joined(cells[n], k) for n, k in (("words", "<u8"), ("places", "<u4"), ("lengths", "<u4")))
-            pairs, pair_of = _pairs(words, places)
-            learnt = np.repeat(cells["learns"].flatten().to_numpy(zero_copy_only=False), lengths)
-            counts = np.bincount(pair_of[learnt], minlength=len(pairs))
-            fan = np.bincount(pairs >> CONTEXT_BITS, minlength=len(words))
-            owner = ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            owners = np.unique(owner)
-            word_cuts = np.append(np.searchsorted(owner, owners), len(words))
-            pair_cuts = np.searchsorted(pairs >> CONTEXT_BITS, word_cuts)
-            columns = [(words, "<u8", word_cuts), (fan, "<u4", word_cuts), (pairs & (CONTEXTS - 1), "<u2", pair_cuts), (counts, "<u4", pair_cuts)]
+            words, places, lengths = _cells(batch, row)
+            pairs = Pairs(words, places, buckets, frequent)
+            learnt = np.repeat(np.array(batch.column("learns")[row].as_py()), lengths)
+            counts = np.bincount(pairs.of_token[learnt], minlength=len(pairs.word))
+            fan = np.diff(pairs.starts, append=len(pairs.word))
+            owners, cuts = np.unique(pairs.owner, return_index=True)
+            cuts = np.append(cuts, len(pairs.word))
+            word_cuts = np.searchsorted(pairs.starts, cuts)
+            columns = [(words[pairs.word[pairs.starts]], "<u8", word_cuts), (fan, "<u4", word_cuts)]
+            columns += [(_contexts(words)[pairs.context], "<u4", cuts), (counts, "<u4", cuts)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(owners, pa.int64()), pa.array(cells["chunk"].to_pylist() * len(owners), pa.string())]
-                + [pa.array([_packed(x[a:b], kind) for a, b in zip(cuts, cuts[1:])], pa.binary()) for x, kind, cuts in columns],
+                [pa.array(owners), pa.array([batch.column("chunk")[row].as_py()] * len(owners), pa.string())]
+                + [pa.array([_packed(x[a:b], kind) for a, b in zip(at, at[1:])], pa.binary()) for x, kind, at in columns],
                 ["bucket", "chunk", "words", "fan", "contexts", "counts"],
             )
 
 
-def _restaurants(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.StructArray, Restaurants]]:
+_SEATED = pa.schema(
+    [("chunk", pa.string()), ("bucket", pa.int64())]
+    + [(n, pa.binary()) for n in ("counts", "kept", "own", "contexts", "taken")]
+    + [("word", pa.int64())]
+    + [(f"sum_{n}", pa.float64()) for n in ("tokens", "words", "customers", "kept")]
+)
+_SEATED_DDL = (
+    "chunk string, bucket long, counts binary, kept binary, own binary, contexts binary, taken binary,"
+    " word long, sum_tokens double, sum_words double, sum_customers double, sum_kept double"
+)
+
+
+def _seat(asked: pa.Table, buckets: int, frequent: np.ndarray) -> pa.Table:
+    """Seat the words of one bucket.
+
+    Three kinds of rows come out: for each chunk the counts and discounted
+    customers of its words and the discounted counts of its pairs; for each
+    bucket of contexts what the words take from them; and the sums of all
+    words (no ``word``) and of each frequent one.
+    """
+    bucket = asked["bucket"][0].as_py()
+    words, fan, contexts, counts = (_joined(asked[n], k) for n, k in (("words", "<u8"), ("fan", "<u4"), ("contexts", "<u4"), ("counts", "<u4")))
+    distinct, word_at = np.unique(words, return_inverse=True)
+    pairs, pair_at = np.unique(np.repeat(word_at, fan) << 32 | contexts, return_inverse=True)
+    count = np.bincount(pair_at, weights=counts, minlength=len(pairs))
+    learnt = np.flatnonzero(count)
+    word = pairs[learnt] >> 32
+    context_ids, context = np.unique(pairs[learnt] & 0xFFFFFFFF, return_inverse=True)
+    spread = np.isin(distinct, frequent)
+    restaurants = Restaurants(word, context, count[learnt], spread, buckets)
+    own_learnt, customers, kept = restaurants.seat(np.random.default_rng(bucket))
+    own = np.zeros(len(pairs))
+    own[learnt] = own_learnt
+    word_count = np.bincount(word, weights=count[learnt], minlength=len(distinct))
+
+    rows, word_end, pair_end = [], 0, 0
+    for chunk, cell in zip(asked["chunk"].to_pylist(), asked["fan"]):
+        chunk_fan = _unpacked(cell.as_py(), "<u4")
+        at = word_at[word_end : word_end + len(chunk_fan)]
+        pair = pair_at[pair_end : pair_end + int(chunk_fan.sum())]
+        word_end, pair_end = word_end + len(at), pair_end + len(pair)
+        rows.append({"chunk": chunk, "bucket": bucket, "counts": _packed(word_count[at], "<i8"), "kept": _packed(kept[at], "<f4"), "own": _packed(own[pair], "<f4")})
+    taken = np.bincount(context, weights=count[learnt] - own_learnt, minlength=len(context_ids))
+    owners, cuts = np.unique(_owner(context_ids, buckets), return_index=True)
+    for owner, a, b in zip(owners.tolist(), cuts, [*cuts[1:], len(context_ids)]):
+        rows.append({"bucket": owner, "contexts": _packed(context_ids[a:b], "<u4"), "taken": _packed(taken[a:b], "<f4")})
+    sums = {"sum_tokens": word_count.sum(), "sum_words": float((word_count[~spread] > 0).sum()), "sum_customers": customers.sum(), "sum_kept": kept.sum()}
+    rows.append(sums)
+    for k in np.flatnonzero(spread & (word_count > 0)):
+        rows.append({"word": int(distinct[k].view(np.int64)), "sum_tokens": word_count[k], "sum_kept": kept[k]})
+    return pa.Table.from_pylist(rows, _SEATED)
+
+
+def _ask_contexts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The words of each chunk as contexts, cut up by the buckets that add them up."""
     for batch in batches:
-        for bucket, asked in zip(batch.column("bucket").to_pylist(), batch.column("asked")):
-            yield bucket, asked.values, Restaurants(asked.values)
-
-
-def _shared_totals(buckets: DataFrame, totals: Totals | None, round_: int) -> Totals:
-    """Sums over all buckets, after some sweeps if there are totals to start from."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = 0
-        for bucket, _, restaurants in _restaurants(batches):
-            rng = np.random.default_rng([round_, bucket])
-            for _ in range(SWEEPS if totals else 0):
-                restaurants.sweep(totals, rng)
-            sums = sums + restaurants.sums()
-        slots = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array(np.atleast_1d(sums)[slots], pa.float64())], ["slot", "value"])
-
-    rows = buckets.mapInArrow(add_up, "slot long, value double").groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros(2 * CONTEXTS + 8)
-    sums[rows["slot"].to_numpy()] = rows["value"].to_numpy()
-    tokens, words, customers, tables, *ones = sums[2 * CONTEXTS :].tolist()
-    return Totals(sums[:CONTEXTS], sums[CONTEXTS : 2 * CONTEXTS], tokens, words, customers, tables, _discount(*ones[:2]), _discount(*ones[2:]))
-
-
-def _answers(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.RecordBatch]:
-    """For each chunk's words their counts and mean parent probability, for its pairs the mean discounted counts."""
-    for bucket, asked, restaurants in _restaurants(batches):
-        rng = np.random.default_rng([ROUNDS + 1, bucket])
-        restaurants.sweep(totals, rng)
-        parent, tables = 0.0, 0.0
-        for _ in range(SAMPLES):
-            parent = parent + restaurants.sweep(totals, rng) / SAMPLES
-            tables = tables + restaurants.tables / SAMPLES
-        own = restaurants.count - totals.discount * tables
-        word_end = pair_end = 0
-        for chunk, words, contexts in zip(*(asked.field(n).to_pylist() for n in ("chunk", "words", "contexts"))):
-            at = restaurants.word_at[word_end : word_end + len(words) // 8]
-            pair = restaurants.pair_at[pair_end : pair_end + len(contexts) // 2]
-            word_end, pair_end = word_end + len(at), pair_end + len(pair)
-            values = [_packed(restaurants.word_count[at], "<i8"), _packed(parent[at], "<f4"), _packed(own[pair], "<f4")]
-            yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([chunk]), *(pa.array([v], pa.binary()) for v in values)], ["bucket", "chunk", "counts", "parent", "own"])
-
-
-def _scores(chunk: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
+        for chunk, words in zip(batch.column("chunk").to_pylist(), batch.column("words")):
+            contexts = np.sort(_contexts(_unpacked(words.as_py(), "<u8")))
+            owners, cuts = np.unique(_owner(contexts, buckets), return_index=True)
+            cells = [_packed(contexts[a:b], "<u4") for a, b in zip(cuts, [*cuts[1:], len(contexts)])]
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array([chunk] * len(owners)), pa.array(cells, pa.binary())], ["bucket", "chunk", "contexts"])
+
+
+def _add_contexts(asked: pa.Table, parts: pa.Table) -> pa.Table:
+    """What all words take from each context that a chunk asks for."""
+    contexts, at = np.unique(_joined(parts["contexts"], "<u4"), return_inverse=True)
+    taken = np.append(np.bincount(at, weights=_joined(parts["taken"], "<f4"), minlength=len(contexts)), 0.0)
+    cells = []
+    for cell in asked["contexts"]:
+        wanted = _unpacked(cell.as_py(), "<u4")
+        place = np.searchsorted(contexts, wanted)
+        known = np.append(contexts, 0)[place] == wanted
+        cells.append(_packed(np.where(known, taken[place], 0), "<f4"))
+    return pa.table([asked["chunk"], asked["bucket"], pa.array(cells, pa.binary())], ["chunk", "bucket", "taken"])
+
+
+def _scores(chunk: pa.Table, answers: pa.Table, buckets: int, totals: Totals) -> pa.Table:
     """The documents of one chunk with their scores."""
     answers = answers.sort_by("bucket")
-    count, parent, own = (_joined(answers[n], k) for n, k in (("counts", "<i8"), ("parent", "<f4"), ("own", "<f4")))
-    words, places, lengths = (_joined(chunk[n], k) for n, k in (("words", "<u8"), ("places", "<u4"), ("lengths", "<u4")))
-    pairs, pair_of = _pairs(words, places)
-    context = pairs & (CONTEXTS - 1)
-    likely = own + totals.openness(context) * parent[pairs >> CONTEXT_BITS].astype(np.float64)
-    score = np.log10(likely / (STRENGTH + totals.context_customers[context]))
+    words, places, lengths = _cells(chunk.combine_chunks().to_batches()[0], 0)
+    pairs = Pairs(words, places, buckets, totals.frequent)
+    count, kept, taken = np.zeros(len(words)), np.zeros(len(words)), np.zeros(len(words))
+    asked = pairs.word[pairs.starts]
+    count[asked], kept[asked] = _joined(answers["counts"], "<i8"), _joined(answers["kept"], "<f4")
+    spread = np.flatnonzero(np.isin(words, totals.frequent))
+    at = np.searchsorted(totals.frequent, words[spread])
+    count[spread], kept[spread] = totals.frequent_counts[at], totals.frequent_kept[at]
+    taken[np.argsort(_contexts(words), kind="stable")] = _joined(answers["taken"], "<f4")
+    likely = _joined(answers["own"], "<f4") + (STRENGTH + taken[pairs.context]) * totals.parent(kept)[pairs.word]
+    score = np.log10(likely / (STRENGTH + count[pairs.context]))
     base = np.log10((count + 1.0) / (totals.tokens + totals.words + 1))
     starts = np.cumsum(lengths, dtype=np.int64) - lengths
-    sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64)[places], base[places], score[pair_of])]
+    sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64)[places], base[places], score[pairs.of_token])]
     ids, learns = (chunk[n].combine_chunks().flatten() for n in ("ids", "learns"))
     return pa.table([ids, learns, pa.array(lengths.astype(np.int64)), *map(pa.array, sums)], ["id", "learns", "n_tokens", "n_known", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _totals(seated: DataFrame, frequent: np.ndarray) -> Totals:
+    """The sums of all buckets; one row for each frequent word, and one for all words."""
+    sums = [F.coalesce(F.sum(f"sum_{n}"), F.lit(0.0)).alias(n) for n in ("tokens", "words", "customers", "kept")]
+    rows = seated.where("sum_tokens IS NOT NULL").groupBy("word").agg(*sums).collect()
+    whole = next((r for r in rows if r.word is None), None)
+    by_word = {r.word: r for r in rows if r.word is not None}
+    found = [by_word.get(w) for w in frequent.view(np.int64).tolist()]
+    counts, kept = (np.array([r[n] if r else 0.0 for r in found]) for n in ("tokens", "kept"))
+    tokens, words, customers, all_kept = (whole[n] if whole else 0.0 for n in ("tokens", "words", "customers", "kept"))
+    return Totals(tokens, words + len(by_word), customers, all_kept, frequent, counts, kept)
+
+
+def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", bucket_tokens: int = BUCKET_TOKENS) -> DataFrame:
     """One row per document with the log10 probability of its text under a model of the rows where ``learns`` holds.
 
     Tokens are the words between white space, A-Z in lower case, and one end
@@ -274,20 +380,27 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     ``perplexity`` (per token, from ``score``). Null and empty texts have the
     end as their only token. Repeated rows count and are returned as often as
     they occur; ids may be null. Where nothing is learnt, every word is as likely as any other.
+    ``bucket_tokens`` bounds the tokens whose words one task seats.
     """
     prepare(docs.sparkSession)
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(learns, F.lit(False)).alias("learns"), F.col(text_col).cast("binary").alias("text"))
     chunks = stored(rows.mapInArrow(_index, f"chunk string, ids array<{kind}>, learns array<boolean>, n_tokens long, lengths binary, words binary, places binary"))
-    buckets = -(-(chunks.agg(F.sum("n_tokens")).first()[0] or 1) // BUCKET_TOKENS)
-    asked = chunks.mapInArrow(lambda batches: _ask(batches, buckets), "bucket long, chunk string, words binary, fan binary, contexts binary, counts binary")
-    asked = stored(asked.groupBy("bucket").agg(F.collect_list(F.struct("chunk", "words", "fan", "contexts", "counts")).alias("asked")))
-    totals = None
-    for k in range(ROUNDS + 1):
-        totals = _shared_totals(asked, totals, k)
-    answers = asked.mapInArrow(lambda batches: _answers(batches, totals), "bucket long, chunk string, counts binary, parent binary, own binary")
+    tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 1
+    buckets = -(-tokens // bucket_tokens)
+    often = chunks.select("words", "places").mapInArrow(_frequent, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    often = often.where(F.col("n") * 2 >= tokens * FREQUENT_SHARE).select("word").collect()
+    frequent = np.sort(np.array([r.word for r in often], dtype=np.int64).view(np.uint64))
+
+    asked = chunks.mapInArrow(lambda batches: _ask(batches, buckets, frequent), "bucket long, chunk string, words binary, fan binary, contexts binary, counts binary")
+    seated = stored(asked.groupBy("bucket").applyInArrow(lambda cells: _seat(cells, buckets, frequent), _SEATED_DDL))
+    totals = _totals(seated, frequent)
+    parts = seated.where("contexts IS NOT NULL").select("bucket", "contexts", "taken")
+    contexts = chunks.select("chunk", "words").mapInArrow(lambda batches: _ask_contexts(batches, buckets), "bucket long, chunk string, contexts binary")
+    taken = contexts.groupBy("bucket").cogroup(parts.groupBy("bucket")).applyInArrow(_add_contexts, "chunk string, bucket long, taken binary")
+    answers = seated.where("chunk IS NOT NULL").select("chunk", "bucket", "counts", "kept", "own").unionByName(taken, allowMissingColumns=True)
     scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        lambda chunk, found: _scores(chunk, found, totals), f"id {kind}, learns boolean, n_tokens long, n_known long, base_score double, score double"
+        lambda chunk, found: _scores(chunk, found, buckets, totals), f"id {kind}, learns boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select(
         F.col("id").alias(id_col),

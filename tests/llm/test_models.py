@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -109,24 +110,98 @@ def test_counts_and_base_score(documents):
         assert r.base_score == pytest.approx(sum(np.log10((learnt[t] + 1) / (n + v + 1)) for t in tokens))
 
 
-def test_probabilities_of_all_words_after_a_word_sum_to_one():
+def test_probabilities_of_the_parent_sum_to_one():
     rng = np.random.default_rng(3)
-    restaurants = language_model.Restaurants.__new__(language_model.Restaurants)
-    words, pairs = 40, np.unique(rng.integers(0, 40 * language_model.CONTEXTS, 900))
-    restaurants.word, restaurants.context = pairs // language_model.CONTEXTS, pairs % 7
-    restaurants.count = rng.integers(1, 90, len(pairs)).astype(float)
-    restaurants.word_count = np.bincount(restaurants.word, weights=restaurants.count, minlength=words)
-    restaurants.tables = np.minimum(restaurants.count, 1)
-    restaurants.seat_parent(np.minimum)
-    sums = restaurants.sums()
-    n, totals_at = language_model.CONTEXTS, 2 * language_model.CONTEXTS
-    totals = language_model.Totals(sums[:n], sums[n:totals_at], *sums[totals_at : totals_at + 4], 0.6, 0.4)
-    parent = totals.parent(restaurants.customers, restaurants.parent_tables)
-    unseen = totals.parent(np.zeros(1), np.zeros(1))
-    assert parent.sum() + unseen[0] == pytest.approx(1)
-    for context in range(7):
-        own = (restaurants.count - totals.discount * restaurants.tables)[restaurants.context == context].sum()
-        assert (own + totals.openness(context)) / (language_model.STRENGTH + totals.context_customers[context]) == pytest.approx(1)
+    pairs = np.unique(rng.integers(0, 280, 150))
+    words, word = np.unique(pairs // 7, return_inverse=True)
+    restaurants = language_model.Restaurants(word, pairs % 7, rng.integers(1, 90, len(pairs)), np.zeros(len(words), dtype=bool))
+    _, customers, kept = restaurants.seat(rng)
+    totals = language_model.Totals(0, len(words), customers.sum(), kept.sum(), *[np.empty(0, dtype=np.uint64)] * 3)
+    assert totals.parent(kept).sum() + totals.parent(np.zeros(1))[0] == pytest.approx(1)
+
+
+class PlainRestaurant:
+    """Seats customers one by one; ``parent`` gives the probability of a dish and is told of new and closed tables."""
+
+    def __init__(self, discount, parent, rng):
+        self.discount, self.parent, self.rng = discount, parent, rng
+        self.tables = defaultdict(list)
+        self.customers = self.n_tables = 0
+
+    def probability(self, dish):
+        own = sum(self.tables[dish]) - self.discount * len(self.tables[dish])
+        return (own + (1 + self.discount * self.n_tables) * self.parent.probability(dish)) / (1 + self.customers)
+
+    def enter(self, dish):
+        tables = self.tables[dish]
+        weights = [n - self.discount for n in tables] + [(1 + self.discount * self.n_tables) * self.parent.probability(dish)]
+        at = self.rng.choices(range(len(weights)), weights)[0]
+        self.customers += 1
+        if at < len(tables):
+            tables[at] += 1
+        else:
+            tables.append(1)
+            self.n_tables += 1
+            self.parent.enter(dish)
+
+    def leave(self, dish):
+        tables = self.tables[dish]
+        at = self.rng.choices(range(len(tables)), tables)[0]
+        tables[at] -= 1
+        self.customers -= 1
+        if not tables[at]:
+            del tables[at]
+            self.n_tables -= 1
+            self.parent.leave(dish)
+
+
+class Evenly:
+    """Draws every known word, and one unknown word, with the same chance."""
+
+    def __init__(self, words):
+        self.words = words
+
+    def probability(self, dish):
+        return 1 / (self.words + 1)
+
+    def enter(self, dish):
+        pass
+
+    leave = enter
+
+
+# Buckets of so few words know less of the others, and estimate their discounts from a few counts.
+@pytest.mark.parametrize("bucket_tokens, off", [(language_model.BUCKET_TOKENS, 0.04), (150, 0.1)])
+def test_scores_equal_those_of_a_plain_sampler(documents, bucket_tokens, off):
+    rng = random.Random(5)
+    follow = {w: rng.sample("abcdefghijklmnopqrst", 6) for w in "abcdefghijklmnopqrst"}
+    rows = []
+    for k in range(60):
+        words = [rng.choice("abc")]
+        while len(words) < 10:
+            words.append(rng.choices(follow[words[-1]], [9, 5, 3, 1, 1, 1])[0])
+        rows.append((k, " ".join(words)))
+    rows.append((60, "a z b"))
+    pairs = {k: list(zip(["\n", *t.split()], [*t.split(), "\n"])) for k, t in rows}
+    customers = [pair for k in range(45) for pair in pairs[k]]
+    counts = Counter(customers)
+    contexts = Counter(w for _, w in counts)
+    parent = PlainRestaurant(language_model._discount(np.array(list(contexts.values()))), Evenly(len(contexts)), rng)
+    own = defaultdict(lambda: PlainRestaurant(language_model._discount(np.array(list(counts.values()))), parent, rng))
+    for before, word in customers:
+        own[before].enter(word)
+    wanted, sweeps = Counter(), 60
+    for k in range(sweeps + 20):
+        for before, word in customers:
+            own[before].leave(word)
+            own[before].enter(word)
+        if k >= 20:
+            for pair in {p for found in pairs.values() for p in found}:
+                wanted[pair] += own[pair[0]].probability(pair[1]) / sweeps
+    found = language_model.score_texts(documents(rows), F.col("doc_id") < 45, bucket_tokens=bucket_tokens).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert r.score == pytest.approx(sum(np.log10(wanted[p]) for p in pairs[r.doc_id]), rel=off), r.doc_id
 
 
 def test_seating_follows_its_distribution():
