@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from callweave.llm.common import WordHashes, prepare, read_table, remainder, stored
 
-CHUNK_TOKENS = 2_000_000
-BUCKET_TOKENS = 4_000_000
+CHUNK_TOKENS = 1_500_000
+BUCKET_TOKENS = 3_000_000
 # Words with a larger share of all tokens are spread over the buckets. There cannot be more than 2,000 of them.
 FREQUENT_SHARE = 1 / 2000
 # Sweeps before the averaged ones, and the averaged ones.
@@ -42,6 +42,8 @@ STRENGTH = 1.0
 # White space is no part of a word, so no word has this hash but by chance.
 END = xxhash.xxh64_intdigest(b"\n")
 _EXACT = 64
+# Weights of seatings held at once.
+_WEIGHTS = 400_000
 _HALF = np.uint64(32)
 
 
@@ -70,8 +72,9 @@ def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng
     tables = (first > 0).astype(np.float64)
     for n in range(2, _EXACT + 1):
         t = np.arange(1, n + 1)
-        for start in range(bounds[n], bounds[n + 1], 100_000):
-            at = order[start : min(start + 100_000, bounds[n + 1])]
+        step = _WEIGHTS // n
+        for start in range(bounds[n], bounds[n + 1], step):
+            at = order[start : min(start + step, bounds[n + 1])]
             weight = ways[n, t] + np.log(opening[at])[:, None] * t
             weight = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
             tables[at] = 1 + (weight < rng.random(len(at))[:, None] * weight[:, -1:]).sum(axis=1)
@@ -286,6 +289,7 @@ def _seat(asked: pa.Table, buckets: int, frequent: np.ndarray) -> pa.Table:
     distinct, word_at = np.unique(words, return_inverse=True)
     pairs, pair_at = np.unique(np.repeat(word_at, fan) << 32 | contexts, return_inverse=True)
     count = np.bincount(pair_at, weights=counts, minlength=len(pairs))
+    del words, fan, contexts, counts
     learnt = np.flatnonzero(count)
     word = pairs[learnt] >> 32
     context_ids, context = np.unique(pairs[learnt] & 0xFFFFFFFF, return_inverse=True)
