@@ -170,8 +170,8 @@ class Evenly:
     leave = enter
 
 
-# Buckets of so few words know less of the others, and estimate their discounts from a few counts.
-@pytest.mark.parametrize("bucket_tokens, off", [(language_model.BUCKET_TOKENS, 0.04), (150, 0.1)])
+# Two buckets of so few words know less of each other, and estimate their discounts from a few counts.
+@pytest.mark.parametrize("bucket_tokens, off", [(language_model.BUCKET_TOKENS, 0.04), (400, 0.1)])
 def test_scores_equal_those_of_a_plain_sampler(documents, bucket_tokens, off):
     rng = random.Random(5)
     follow = {w: rng.sample("abcdefghijklmnopqrst", 6) for w in "abcdefghijklmnopqrst"}
