@@ -8,8 +8,9 @@ maximum of each input's times in its own order.  A packet is emitted before
 a packet of the other input exactly when its running maximum is smaller, or
 equal with SIP as its source.
 
-Both steps are written so that no single call has to sit in one task: one
-long trunk call can hold a large share of all packets.
+Most calls have few packets and are put in order whole, so their packets move
+only once. A long trunk call can hold a large share of all packets and must not
+sit in one task, so its order is found in parts:
 
 * The running maximum is taken per block of ``SEQ_BLOCK`` consecutive
   packets of a capture; the maxima of earlier blocks come from a small
@@ -68,8 +69,19 @@ def in_parts(packets: DataFrame) -> DataFrame:
     return p.withColumn("_part", F.col("_start") + passed).drop("_blk", "_before", "_start", "_within")
 
 
-def merge_order(packets: DataFrame) -> DataFrame:
-    """Packets in merged order, with ``ordinal`` from 1 per call."""
+def _order_whole(packets: DataFrame) -> DataFrame:
+    """Merged order of calls that are short enough for one task each."""
+    p = packets.withColumn("source_rank", F.when(F.col("kind") == "sip", 0).otherwise(1))
+    # Both windows are parted by call alone, so the packets are shuffled once.
+    along = Window.partitionBy(*CALL).orderBy("source_rank", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = [F.max(F.when(F.col("source_rank") == rank, F.col("ts_ns"))).over(along) for rank in (0, 1)]
+    p = p.withColumn("merge_key", F.when(F.col("source_rank") == 0, running[0]).otherwise(running[1]))
+    order = Window.partitionBy(*CALL).orderBy("merge_key", "source_rank", "seq")
+    return p.withColumn("ordinal", F.row_number().over(order).cast("long"))
+
+
+def _order_in_parts(packets: DataFrame) -> DataFrame:
+    """Merged order of calls of any length."""
     keyed = in_parts(packets)
     inner = Window.partitionBy(*CALL, "_part").orderBy("merge_key", "source_rank", "seq")
     keyed = keyed.withColumn("_rank", F.row_number().over(inner))
@@ -80,6 +92,14 @@ def merge_order(packets: DataFrame) -> DataFrame:
     return ranked.withColumn("ordinal", F.col("_offset") + F.col("_rank")).drop("_part", "_rank", "_offset")
 
 
+def merge_order(packets: DataFrame) -> DataFrame:
+    """Packets in merged order, with ``ordinal`` from 1 per call."""
+    # At most one call for every SEQ_BLOCK packets, so the list is small enough to broadcast.
+    long = F.broadcast(packets.where(F.col("seq") >= SEQ_BLOCK).select(*CALL).distinct())
+    whole = _order_whole(packets.join(long, CALL, "left_anti"))
+    return whole.unionByName(_order_in_parts(packets.join(long, CALL, "left_semi")))
+
+
 def drop_copies_of_sip(packets: DataFrame) -> DataFrame:
     """Remove RTP packets whose time and bytes equal those of a SIP packet of the same call.
 
