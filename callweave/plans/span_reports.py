@@ -26,6 +26,8 @@ from callweave.sources.tables import load_tables
 
 # Packets of one capture that a task writes together; longer captures are spread over several.
 PACKETS_PER_TASK = 1_000_000
+# Consecutive packets of one capture whose times are compared in one task.
+PACKETS_PER_BLOCK = 65_536
 
 
 @dataclass
@@ -98,27 +100,34 @@ def call_packet_summary(spark: SparkSession, folder: str, window: RunWindow = SP
     return merged.join(found, ["cdr_id", "filename"], "left").fillna(0, ["sip_packets", "rtp_packets", "data_bytes"])
 
 
-def _with_previous(p: DataFrame, order: str, keys: list[str]) -> DataFrame:
-    """Add ``prev_ts`` (ts_ns of the row whose ``order`` is one less) by an equi-join on the next index.
+def time_steps(packets: DataFrame, order: str, keys: list[str], more_than_ns: int, back: bool = False) -> DataFrame:
+    """Per key: ``packets``, the ``steps`` in time of over ``more_than_ns`` from one packet to the next, and the ``largest``.
 
-    The join key includes the index, so one long capture spreads over the
-    whole shuffle instead of one window partition.
+    ``back`` looks at steps back in time instead. Steps are taken within
+    blocks of consecutive packets and then between the blocks, so one long
+    capture spreads over several tasks and no packet is joined to another.
     """
-    prev = p.select(*keys, (F.col(order) + 1).alias(order), F.col("ts_ns").alias("prev_ts"))
-    return p.join(prev, [*keys, order], "left")
+    sign = -1 if back else 1
+    blocks = packets.withColumn("block", F.floor(F.col(order) / PACKETS_PER_BLOCK))
+    inside = Window.partitionBy(*keys, "block").orderBy(order)
+    blocks = blocks.withColumn("step", sign * (F.col("ts_ns") - F.lag("ts_ns").over(inside))).groupBy(*keys, "block").agg(
+        F.count(F.lit(1)).alias("packets"), F.count(F.when(F.col("step") > more_than_ns, 1)).alias("steps"), F.max("step").alias("largest"),
+        F.min_by("ts_ns", order).alias("first"), F.max_by("ts_ns", order).alias("last"),
+    )
+    along = Window.partitionBy(*keys).orderBy("block")
+    blocks = blocks.withColumn("step", sign * (F.col("first") - F.lag("last").over(along)))
+    return blocks.groupBy(*keys).agg(
+        F.sum("packets").alias("packets"),
+        (F.sum("steps") + F.count(F.when(F.col("step") > more_than_ns, 1))).alias("steps"),
+        F.greatest(F.max("largest"), F.max("step"), F.lit(0)).cast("long").alias("largest"),
+    )
 
 
 def packet_time_regressions(spark: SparkSession, folder: str, window: RunWindow = SPAN_WINDOW) -> DataFrame:
     """Per capture: packets, packets whose time steps back, and the largest step back."""
-    p = span_outcomes(spark, folder, window).plan.extraction.packets.select("cdr_id", "filename", "kind", "seq", "ts_ns")
     keys = ["cdr_id", "filename", "kind"]
-    j = _with_previous(p, "seq", keys)
-    back = F.col("prev_ts") - F.col("ts_ns")
-    return j.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("packets"),
-        F.count(F.when(back > 0, 1)).alias("regressions"),
-        F.coalesce(F.max(F.when(back > 0, back)), F.lit(0)).cast("long").alias("max_step_back_ns"),
-    )
+    steps = time_steps(span_outcomes(spark, folder, window).plan.extraction.packets, "seq", keys, 0, back=True)
+    return steps.select(*keys, "packets", F.col("steps").alias("regressions"), F.col("largest").alias("max_step_back_ns"))
 
 
 def top_captures_by_size(spark: SparkSession, folder: str, window: RunWindow = SPAN_WINDOW) -> DataFrame:
@@ -230,16 +239,11 @@ def merged_capture_gaps(spark: SparkSession, folder: str, window: RunWindow = SP
     """Per merged call: gaps of more than one second between consecutive merged packets, and the largest."""
     s = span_outcomes(spark, folder, window)
     ordered = merge_order(_merged_packets(s)).select("cdr_id", "filename", "ordinal", "ts_ns")
-    j = _with_previous(ordered, "ordinal", ["cdr_id", "filename"])
-    step = F.col("ts_ns") - F.col("prev_ts")
-    stats = j.groupBy("cdr_id", "filename").agg(
-        F.count(F.when(step > 1_000_000_000, 1)).alias("gaps"),
-        F.coalesce(F.max(F.when(step > 0, step)), F.lit(0)).cast("long").alias("max_gap_ns"),
-    )
+    stats = time_steps(ordered, "ordinal", ["cdr_id", "filename"], 1_000_000_000)
     merged = s.outcomes.where(F.col("status") == "merged").select("cdr_id", "filename")
     return merged.join(stats, ["cdr_id", "filename"], "left").select(
-        "cdr_id", "filename", F.coalesce("gaps", F.lit(0)).cast("long").alias("gaps"),
-        F.coalesce("max_gap_ns", F.lit(0)).cast("long").alias("max_gap_ns"),
+        "cdr_id", "filename", F.coalesce("steps", F.lit(0)).cast("long").alias("gaps"),
+        F.coalesce("largest", F.lit(0)).cast("long").alias("max_gap_ns"),
     )
 
 

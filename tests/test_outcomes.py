@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -262,3 +263,16 @@ def test_standing_outcomes_equal_the_backfill(spark, medium, calls):
     found = runs.outcomes_upsert(spark, medium, window, minutes_per_run=10)
     want = {(*c.key, c.status, c.packets, c.minute) for c in calls if window.start <= c.calldate < window.end}
     assert rows(found, "cdr_id", "filename", "status", "packets", "updated_minute") == want
+
+
+def test_time_steps_across_blocks(spark, monkeypatch):
+    """Made-up times in tiny blocks: steps between the blocks count like those within, and no packet is joined to another."""
+    monkeypatch.setattr(span_reports, "PACKETS_PER_BLOCK", 3)
+    rnd = random.Random(3)
+    times = {k: [rnd.randint(0, 9) for _ in range(k)] for k in range(1, 15)}
+    packets = spark.createDataFrame([(k, n, t) for k, ts in times.items() for n, t in enumerate(ts, 1)], "id long, seq long, ts_ns long")
+    for back, least in ((False, 2), (True, 0)):
+        steps = span_reports.time_steps(packets, "seq", ["id"], least, back)
+        want = {k: [(a - b if back else b - a) for a, b in zip(ts, ts[1:])] for k, ts in times.items()}
+        assert {tuple(r) for r in steps.collect()} == {(k, len(s) + 1, sum(x > least for x in s), max([0, *s])) for k, s in want.items()}
+        assert "Join" not in steps._jdf.queryExecution().executedPlan().toString()
