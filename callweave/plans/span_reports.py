@@ -182,12 +182,14 @@ def archive_day_partition_write(
     """
     s = span_outcomes(spark, folder, window, packet_hashes=True)
     calls = s.plan.extraction.manifest.select("cdr_id", "filename", "id_sensor", "minute")
-    rows = s.plan.extraction.packets.select(*PACKET_OUTPUT).join(calls, ["cdr_id", "filename"], "inner")
-    rows = rows.withColumn("minute_key", F.date_format("minute", "yyyyMMddHHmm"))
+    # The hashes are most of a row; as bytes they take half the room while the rows are shuffled.
+    rows = s.plan.extraction.packets.select(*PACKET_OUTPUT).withColumn("data_sha256", F.unhex("data_sha256"))
+    rows = rows.join(calls, ["cdr_id", "filename"], "inner")
+    rows = rows.repartition("id_sensor", "minute", F.floor(F.col("seq") / PACKETS_PER_TASK))
+    rows = rows.withColumns({"data_sha256": F.lower(F.hex("data_sha256")), "minute_key": F.date_format("minute", "yyyyMMddHHmm")})
     table = table or os.path.join(fresh_run_dir(spark, "packets"), "packets")
     (
-        rows.repartition("id_sensor", "minute_key", F.floor(F.col("seq") / PACKETS_PER_TASK))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("id_sensor", "minute_key")
         .parquet(table)
