@@ -70,7 +70,7 @@ def archive_capture_recovery(spark: SparkSession, folder: str) -> DataFrame:
     )
     sides = store(sides.withColumn("status", status), at("decisions"))
     merged, sip_only = (sides.where(F.col("status") == s) for s in ("merged", "sip_only"))
-    ordered = merge_order(packets.join(merged, CALL, "left_semi"))
+    ordered = merge_order(packets, merged)
     writes = write_merged_captures(ordered, merged, at("captures"), at("writes_merged"))
     alone = pieces.where("kind = 'sip'").join(sip_only, CALL, "left_semi")
     writes = writes.unionByName(write_passthrough(alone, at("captures"), at("writes_sip")))

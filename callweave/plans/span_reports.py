@@ -240,9 +240,9 @@ def legacy_merge_drop_counts(spark: SparkSession, folder: str, window: RunWindow
 def merged_capture_gaps(spark: SparkSession, folder: str, window: RunWindow = SPAN_WINDOW) -> DataFrame:
     """Per merged call: gaps of more than one second between consecutive merged packets, and the largest."""
     s = span_outcomes(spark, folder, window)
-    ordered = merge_order(_merged_packets(s)).select("cdr_id", "filename", "ordinal", "ts_ns")
-    stats = time_steps(ordered, "ordinal", ["cdr_id", "filename"], 1_000_000_000)
     merged = s.outcomes.where(F.col("status") == "merged").select("cdr_id", "filename")
+    ordered = merge_order(s.plan.extraction.packets, merged).select("cdr_id", "filename", "ordinal", "ts_ns")
+    stats = time_steps(ordered, "ordinal", ["cdr_id", "filename"], 1_000_000_000)
     return merged.join(stats, ["cdr_id", "filename"], "left").select(
         "cdr_id", "filename", F.coalesce("steps", F.lit(0)).cast("long").alias("gaps"),
         F.coalesce("largest", F.lit(0)).cast("long").alias("max_gap_ns"),

@@ -87,3 +87,15 @@ def test_merge_order_across_blocks(spark, monkeypatch, times):
         expected = two_way_merge(sip, rtp)
         assert sorted(by_call.get(cdr_id, [])) == [(n, k, s) for n, (k, s) in enumerate(expected, 1)]
     assert merge.in_parts(packets).groupBy("cdr_id", "_part").count().agg({"count": "max"}).first()[0] <= 8
+
+
+def test_merge_order_of_some_calls(spark, monkeypatch):
+    """Of the given calls alone, short and long ones; a long call that is not asked for changes nothing."""
+    monkeypatch.setattr(merge, "SEQ_BLOCK", 4)
+    calls = {1: ([1, 4], [2, 3]), 2: ([5], [5, 1]), 3: ([7, 2, 9], list(range(12))), 4: ([3], list(range(20)))}
+    wanted = spark.createDataFrame([(1, "name-1"), (3, "name-3")], "cdr_id bigint, filename string")
+    by_call = {}
+    for r in merge.merge_order(packets_frame(spark, calls), wanted).select("cdr_id", "ordinal", "kind", "seq").collect():
+        by_call.setdefault(r.cdr_id, []).append((r.ordinal, r.kind, r.seq))
+    expected = {k: [(n, *packet) for n, packet in enumerate(two_way_merge(*calls[k]), 1)] for k in (1, 3)}
+    assert {k: sorted(rows) for k, rows in by_call.items()} == expected
