@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 
 from callweave.config import RunWindow
+from callweave.functions import pcap
 from callweave.operators import sinks
 from callweave.plans import runs
 
@@ -43,6 +45,24 @@ def test_parts_join_to_the_file_of_one_task(spark, tmp_path, monkeypatch, fmt):
     assert times == [1_000 + k for k in range(300)]
 
 
+def test_short_calls_are_encoded_together(tmp_path, monkeypatch):
+    calls, encoded = range(1, 51), []
+    rows = [{"cdr_id": c, "filename": f"n{c}", "part": 0, "ordinal": k, "sip_link": 101, "rtp_link": 101} for c in calls for k in range(c % 4 + 1)]
+    for r in rows:
+        if r["ordinal"]:
+            r |= {"source_rank": r["ordinal"] % 2, "ts_ns": 1_000 * r["cdr_id"] + r["ordinal"], "orig_len": 60, "data": b"x" * r["cdr_id"]}
+    fields = [(n, pa.int64()) for n in ("cdr_id", "part", "ordinal", "sip_link", "rtp_link", "source_rank", "ts_ns", "orig_len")]
+    table = pa.Table.from_pylist(rows, schema=pa.schema([*fields, ("filename", pa.string()), ("data", pa.binary())])).combine_chunks()
+    monkeypatch.setattr(sinks, "pcapng_records", lambda *columns: encoded.append(1) or pcap.pcapng_records(*columns))
+    batches = [*table.slice(0, 60).to_batches(), *table.slice(60).to_batches()]
+    write = sinks._write_parts(sinks.CaptureFolder(str(tmp_path)), "staging", sinks._packet_encoder("pcapng"))
+    parts = [p for found in write(iter(batches)) for p in found.to_pylist()]
+    assert len(encoded) == 2 and [(p["cdr_id"], p["packets"]) for p in parts] == [(c, c % 4) for c in calls]
+    for p in parts:
+        with open(p["path"], "rb") as file:
+            assert [packet[1] for packet in read_pcapng(file.read())[0]] == [1_000 * p["cdr_id"] + k for k in range(1, p["cdr_id"] % 4 + 1)]
+
+
 def test_two_link_types_fit_one_format_only(spark, tmp_path):
     calls = spark.createDataFrame([(1, "a", 101, 1), (2, "b", None, 101)], CALLS)
     for fmt in ("pcapng", "classic"):
