Match index positions and archive members once in archive_index_repair

Symptom: archive_index_repair shuffled more than twice the size of the tables it reads.
Evidence: Over 0.06 GB it wrote 161 MB of shuffle data in 8.7 million rows. Members, names and index rows were made distinct before each join, and every index row was joined again to learn whether it fits.
Fix: The possible member names of a call now travel with its positions, so each position meets its member in one join; repeats are removed at the end only. The checked rows are stored, and the search for missing rows reads them from there.
Effect: at 1 GB of input CPU 663 -> 357 s, shuffle 1.83 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 286 -> 159 MB; at 6 GB of input CPU 1629 -> 954 s, shuffle 11.10 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.42 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 948 -> 973 MB; with hot keys, at 1 GB of input CPU 485 -> 405 s, shuffle 1.67 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.25 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 273 -> 193 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from callweave.config import fresh_run_dir
 from callweave.functions.columns import rtp_member_name
@@ -19,32 +19,44 @@ from callweave.sources.tables import CallTables, load_tables, store
 MEMBER = ["archive_path", "pos"]
 
 
-def index_actions(tables: CallTables) -> DataFrame:
+def call_member_names(tables: CallTables) -> DataFrame:
+    """``cdr_id`` and ``member_name``: the names that a call's members can have, one row or more per capture name."""
+    forms = [rtp_member_name(name) for name in (F.col("fbasename"), F.translate("fbasename", "[]", "__"))]
+    return tables.cdr_next.select(F.col("cdr_ID").alias("cdr_id"), F.explode(F.array_distinct(F.array(*forms))).alias("member_name"))
+
+
+def checked_index(tables: CallTables) -> DataFrame:
+    """``cdr_id``, ``pos``, ``archive_path`` and ``action`` ('keep', 'remove' or 'unchecked') of every index row."""
+    held = tables.rtp_chunks.select("archive_path").distinct().withColumn("held", F.lit(True))
+    names = call_member_names(tables).groupBy("cdr_id").agg(F.collect_set("member_name").alias("names"))
+    calls = call_rtp_archives(tables).join(held, "archive_path", "left").join(names, "cdr_id", "left")
+    # The names of a call travel with its positions, so a position and its member meet once.
+    index = tables.cdr_tar_part.select("cdr_id", "pos").join(calls, "cdr_id", "left")
+    met = index.join(tables.rtp_chunks.select(*MEMBER, "member_name"), MEMBER, "left")
+    same_row = Window.partitionBy("cdr_id", "pos")
+    fits = F.max(F.array_contains("names", F.col("member_name"))).over(same_row)
+    known = F.max(F.col("held") & F.col("names").isNotNull()).over(same_row)
+    action = F.when(fits, "keep").when(known, "remove").otherwise("unchecked")
+    return met.select("cdr_id", "pos", "archive_path", action.alias("action")).distinct()
+
+
+def index_actions(tables: CallTables, run_dir: str | None = None) -> DataFrame:
     """``cdr_id``, ``pos``, ``archive_path`` and ``action`` of every index row and every row the index lacks.
 
     'keep': a member of the call starts there; 'remove': none does; 'add': a
     member of exactly one call that no kept row points to; 'unchecked': the
-    call, its sensor, its name or its whole archive is unknown.
+    call, its sensor, its name or its whole archive is unknown. The checked
+    rows are needed twice and stored in ``run_dir``, or in a new folder.
     """
-    members = tables.rtp_chunks.select(*MEMBER, "member_name").distinct()
-    archives = call_rtp_archives(tables).distinct()
-    names = tables.cdr_next.select(F.col("cdr_ID").alias("cdr_id"), "fbasename").distinct()
-    forms = F.explode(F.array_distinct(F.array(*[rtp_member_name(n) for n in (F.col("fbasename"), F.translate("fbasename", "[]", "__"))])))
-    wanted = names.select("cdr_id", forms.alias("member_name")).distinct()
-    wanted = wanted.join(archives.where("archive_path IS NOT NULL"), "cdr_id")
-    known = wanted.join(members.select("archive_path").distinct(), "archive_path", "left_semi").select("cdr_id").distinct()
-
-    index = tables.cdr_tar_part.select("cdr_id", "pos").distinct().join(archives, "cdr_id", "left")
-    fitting = index.join(members, MEMBER).join(wanted, ["cdr_id", "archive_path", "member_name"], "left_semi")
-    fitting = fitting.select("cdr_id", "pos").distinct().withColumn("fits", F.lit(True))
-    checked = index.join(known.withColumn("known", F.lit(True)), "cdr_id", "left").join(fitting, ["cdr_id", "pos"], "left")
-    action = F.when(F.col("known").isNull(), "unchecked").when(F.col("fits"), "keep").otherwise("remove")
-    checked = checked.select("cdr_id", "pos", "archive_path", action.alias("action"))
+    run_dir = run_dir or fresh_run_dir(tables.spark, "index-repair")
+    checked = store(checked_index(tables), os.path.join(run_dir, "checked"))
 
     # Members that the index knows leave first; what remains is small unless the index is.
+    members = tables.rtp_chunks.select(*MEMBER, "member_name")
     loose = members.join(checked.where("action = 'keep'"), MEMBER, "left_anti")
-    owners = wanted.groupBy("archive_path", "member_name").agg(F.count_distinct("cdr_id").alias("owners"), F.min("cdr_id").alias("cdr_id"))
-    added = loose.join(owners.where("owners = 1"), ["archive_path", "member_name"])
+    wanted = call_member_names(tables).join(call_rtp_archives(tables), "cdr_id")
+    owners = wanted.groupBy("archive_path", "member_name").agg(F.min("cdr_id").alias("cdr_id"), F.max("cdr_id").alias("last"))
+    added = loose.join(owners.where("cdr_id = last"), ["archive_path", "member_name"])
     return checked.unionByName(added.select("cdr_id", "pos", "archive_path", F.lit("add").alias("action")).distinct())
 
 
@@ -56,7 +68,7 @@ def repaired_index(actions: DataFrame) -> DataFrame:
 def archive_index_repair(spark: SparkSession, folder: str) -> DataFrame:
     """What the repair of the archive index does to each row; the repaired index is written to the run's ``cdr_tar_part.parquet``."""
     run_dir = fresh_run_dir(spark, "index-repair")
-    actions = store(index_actions(load_tables(spark, folder)), os.path.join(run_dir, "actions"))
+    actions = store(index_actions(load_tables(spark, folder), run_dir), os.path.join(run_dir, "actions"))
     store(repaired_index(actions), os.path.join(run_dir, "cdr_tar_part.parquet"))
     return actions
 
