@@ -224,13 +224,12 @@ def captures_identical_bytes(spark: SparkSession, folder: str, window: RunWindow
 def legacy_merge_drop_counts(spark: SparkSession, folder: str, window: RunWindow = SPAN_WINDOW) -> DataFrame:
     """Per older-rebuild merge: SIP and RTP packets parsed, RTP kept and RTP dropped as copies of SIP."""
     ex = extraction_facts(spark, folder, window, "legacy")
-    p = legacy_merge_input(ex)
-    kept = drop_copies_of_sip(p).where(F.col("kind") == "rtp").groupBy("cdr_id", "filename").agg(
+    kept = drop_copies_of_sip(legacy_merge_input(ex)).where(F.col("kind") == "rtp").groupBy("cdr_id", "filename").agg(
         F.count(F.lit(1)).alias("kept_rtp")
     )
-    counts = p.groupBy("cdr_id", "filename").agg(
-        F.count(F.when(F.col("kind") == "sip", 1)).alias("sip_packets"),
-        F.count(F.when(F.col("kind") == "rtp", 1)).alias("rtp_packets"),
+    # The parser has counted the packets of each capture.
+    counts = ex.captures.groupBy("cdr_id", "filename").agg(
+        *[F.sum(F.when(F.col("kind") == kind, F.col("records"))).alias(f"{kind}_packets") for kind in ("sip", "rtp")]
     )
     rows = legacy_merge_calls(ex).join(counts, ["cdr_id", "filename"], "left").join(kept, ["cdr_id", "filename"], "left")
     rows = rows.fillna(0, ["sip_packets", "rtp_packets", "kept_rtp"])
